@@ -119,15 +119,21 @@ def state_columns(state: Column) -> list[Column]:
             if_set("last_batch_size"), if_set("last_accuracy"), if_set("stream_id"), if_set("batch_id")]
 
 
+def current_state_aggregate(decoded: DataFrame) -> Column:
+    """Aggregate giving each key's current state struct: the latest set or
+    delete by (written_at, write_id). Malformed sets carry a null ordering,
+    which ``max_by`` skips, so a key with only malformed sets still appears,
+    with a null state."""
+    valid = F.col("well_formed") | (F.col("op") == "delete")
+    state = F.struct((F.col("op") == "set").alias("exists"), F.col("write_id").alias("as_of_write_id"),
+                     *[F.col(c) for c in MODEL_FIELDS])
+    return F.max_by(F.when(valid, state), F.when(valid, F.struct("written_at", "write_id")))
+
+
 def latest_state(decoded: DataFrame) -> DataFrame:
-    """One current row per key: the latest set or delete by (written_at,
-    write_id); keys with only malformed sets appear with ``exists`` false.
-    A partial ``max_by`` per key, so hot keys are combined map-side."""
-    events = state_events(decoded)
-    keys = decoded.select("model_key").distinct()
-    current = events.groupBy("model_key").agg(
-        F.max_by("state", F.struct("written_at", "write_id")).alias("state"))
-    return (keys.join(current, "model_key", "left")
+    """One current row per key after all writes and resets. A partial
+    ``max_by`` per key, so hot keys are combined map-side."""
+    return (decoded.groupBy("model_key").agg(current_state_aggregate(decoded).alias("state"))
             .select("model_key", *state_columns(F.col("state"))))
 
 

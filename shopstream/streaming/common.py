@@ -1,0 +1,39 @@
+"""Shared pieces of the streaming jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+
+def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
+    """Apply a trigger given as keyword arguments, e.g. ``{"availableNow": True}``
+    for a replay or ``{"processingTime": "10 seconds"}`` for a live job."""
+    return writer.trigger(**trigger) if trigger else writer
+
+
+def batch_dir(root: str, batch_id: int) -> str:
+    """Output folder of one micro-batch. Writing it with mode overwrite makes
+    a replayed micro-batch replace, not duplicate, its earlier output."""
+    return f"{root.rstrip('/')}/batch={batch_id}"
+
+
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All micro-batch folders under ``root`` (empty when nothing is written)."""
+    try:
+        df = spark.read.schema(schema).parquet(root)
+    except Exception:  # nothing written yet
+        return spark.createDataFrame([], schema)
+    return df.drop("batch") if "batch" in df.columns else df
+
+
+def start_foreach(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
+                  trigger: dict | None = None, output_mode: str = "append",
+                  name: str | None = None) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint) \
+        .outputMode(output_mode)
+    if name:
+        writer = writer.queryName(name)
+    return with_trigger(writer, trigger).start()

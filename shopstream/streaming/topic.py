@@ -1,0 +1,99 @@
+"""Streaming jobs over the event topic: decoding, watermarked features,
+per-batch logs and scoring."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from shopstream.operators.decode import decode_events
+from shopstream.operators.features import WINDOW, gate_status, session_features
+from shopstream.operators.learning import Model
+from shopstream.operators.scoring import score_with_model
+from shopstream.streaming.common import batch_dir, start_foreach, with_trigger
+
+
+def start_decode(records: DataFrame, out_path: str, checkpoint: str,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Decode every record of a topic stream into the event table at
+    ``out_path``. The file sink commits each micro-batch in its metadata
+    log, so after any stop and restart every record appears exactly once."""
+    writer = (decode_events(records).writeStream.format("parquet").option("path", out_path)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return with_trigger(writer, trigger).start()
+
+
+def start_session_features_watermark(records: DataFrame, out_path: str, checkpoint: str,
+                                     watermark: str = "10 minutes", window: str = WINDOW,
+                                     max_future: str = "1 hour",
+                                     trigger: dict | None = None) -> StreamingQuery:
+    """Whole-window session features, each window emitted once after the
+    event-time watermark passes its end (append mode).
+
+    Events whose event time lies more than ``max_future`` after their broker
+    time are left out: a mis-scaled timestamp (milliseconds read as seconds)
+    would otherwise push the watermark centuries ahead and drop every later
+    event as late.
+    """
+    events = decode_events(records).where(
+        F.col("event_time") <= F.col("broker_time") + F.expr(f"INTERVAL {max_future}"))
+    secs = F.unix_seconds(F.col("event_time"))
+    feats = (events.withWatermark("event_time", watermark)
+             .groupBy(F.window("event_time", window).alias("w"), "session_id")
+             .agg(F.count_if(F.col("action") == "click").alias("clicks_in_session"),
+                  (F.max(secs) - F.min(secs)).alias("time_on_page"),
+                  (F.count_if(F.col("action") == "purchase") > 0).cast("int").alias("label"),
+                  F.count(F.lit(1)).alias("n_events"))
+             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                     "session_id", "clicks_in_session", "time_on_page", "label", "n_events"))
+    writer = (feats.writeStream.format("parquet").option("path", out_path)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return with_trigger(writer, trigger).start()
+
+
+BATCH_LOG_SCHEMA = "batch_id bigint, n_events bigint, n_purchase bigint, n_other bigint, status string"
+
+
+def micro_batch_log(batch: DataFrame, batch_id: int) -> DataFrame:
+    """The gate's one-row record of a micro-batch (a global aggregate, so an
+    empty micro-batch still gives its row)."""
+    action = F.col("action")
+    return (decode_events(batch)
+            .agg(F.count(F.lit(1)).alias("n_events"),
+                 F.count_if(action == "purchase").alias("n_purchase"),
+                 F.count_if(action.isNotNull() & (action != "purchase")).alias("n_other"))
+            .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "n_events", "n_purchase", "n_other",
+                    F.when(F.col("n_events") == 0, F.lit("empty"))
+                    .otherwise(gate_status(F.col("n_purchase"), F.col("n_other"))).alias("status")))
+
+
+def start_batch_log(records: DataFrame, out_root: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Log every micro-batch of the topic stream: events, class counts and
+    'empty', 'one_class' or 'train'. Each log row is written to its batch's
+    folder, so a replayed micro-batch rewrites the same row."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        micro_batch_log(batch, batch_id).coalesce(1).write.mode("overwrite") \
+            .parquet(batch_dir(out_root, batch_id))
+
+    return start_foreach(records, write, checkpoint, trigger)
+
+
+def start_score_sessions(records: DataFrame, model_provider: Callable[[], Model | None],
+                         out_root: str, checkpoint: str, window: str = WINDOW,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Score each micro-batch's session features with the model current at
+    that batch. ``model_provider`` is called once per micro-batch, so newly
+    published versions are picked up without restarting the stream."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        feats = session_features(decode_events(batch), window)
+        scored = score_with_model(feats, model_provider())
+        scored.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
+            .parquet(batch_dir(out_root, batch_id))
+
+    return start_foreach(records, write, checkpoint, trigger)

@@ -1,0 +1,47 @@
+"""The training job on a stream: every micro-batch is one training batch.
+
+Each micro-batch is gated, turned into session features, and then fitted
+(cold start) or stepped once, and the new version is appended to the model
+table with the stream id and micro-batch id. On a restart, Spark replays the
+micro-batch that was not committed; the trainer finds its (stream id, batch
+id) already in the model table and skips it, so no update is lost or applied
+twice. The stream id belongs to the checkpoint: a new checkpoint folder
+needs a new stream id, since its micro-batch ids restart at 0.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from shopstream.operators.decode import decode_events
+from shopstream.operators.trainer import ModelTable, TrainerSettings, train_batches
+from shopstream.streaming.common import batch_dir, start_foreach
+from shopstream.streaming.topic import micro_batch_log
+
+
+def start_training(records: DataFrame, table: ModelTable, stream_id: str, checkpoint: str,
+                   work_root: str, log_root: str | None = None,
+                   settings: TrainerSettings | None = None,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Train on every micro-batch of a topic stream; publish to ``table``.
+
+    The trainer reads the model table at each micro-batch, so a reset
+    written by another process forces a cold start on the next batch.
+    ``log_root`` receives the per-micro-batch gate log.
+    """
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if log_root:
+                micro_batch_log(batch, batch_id).coalesce(1).write.mode("overwrite") \
+                    .parquet(batch_dir(log_root, batch_id))
+            events = decode_events(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            train_batches(events, table, start=None, stream_id=stream_id, settings=settings,
+                          work_dir=batch_dir(work_root, batch_id))
+        finally:
+            batch.unpersist()
+
+    return start_foreach(records, step, checkpoint, trigger)
