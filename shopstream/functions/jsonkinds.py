@@ -78,13 +78,14 @@ def as_lenient_integer(v: Column) -> Column:
     fraction, or a string of ASCII digits with an optional leading minus.
     Booleans, fractions and other strings give null."""
     k = kind(v)
-    exact = F.try_variant_get(v, "$", "decimal(38,0)")
-    as_dec = F.try_variant_get(v, "$", "decimal(38,9)")
     dbl = F.try_variant_get(v, "$", "double")
     text = F.try_variant_get(v, "$", "string")
+    # VARIANT stores decimals with trailing zeros stripped, so a number with
+    # zero fraction (7.0) has scale 0 and a fractional one (7.5) does not.
+    whole_decimal = F.regexp_like(k, F.lit(r"^DECIMAL\(\d+,0\)$"))
     return (
         F.when(k == "BIGINT", F.try_variant_get(v, "$", "bigint"))
-        .when(k.startswith("DECIMAL"), F.when(as_dec == exact, exact.try_cast("bigint")))
+        .when(whole_decimal, F.try_variant_get(v, "$", "decimal(38,0)").try_cast("bigint"))
         .when(k == "DOUBLE", F.when(dbl == F.floor(dbl), dbl.try_cast("bigint")))
         .when(k == "STRING", F.when(F.regexp_like(text, F.lit(r"^-?[0-9]+$")), text.try_cast("bigint")))
     )
