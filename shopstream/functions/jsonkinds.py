@@ -42,6 +42,23 @@ def field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
 
+def fields_struct(v: Column, names: list[str]) -> Column:
+    """The VARIANT values of several top-level keys in one pass over the
+    object, as a struct of VARIANT fields (null fields when absent)."""
+    schema = ",".join(f"`{n}`:variant" for n in names)
+    return F.try_variant_get(v, "$", f"struct<{schema}>")
+
+
+def with_field_kinds(df, source: str, names: list[str], prefix: str = "_f"):
+    """Add, for each key, its VARIANT value ``<prefix>_<key>`` and its kind
+    ``<prefix>_<key>_k``, reading the object once and naming each kind once
+    so later expressions reuse both."""
+    df = df.withColumn(f"{prefix}_all", fields_struct(F.col(source), names))
+    df = df.select("*", *[F.col(f"{prefix}_all")[n].alias(f"{prefix}_{n}") for n in names])
+    return df.select("*", *[kind(F.col(f"{prefix}_{n}")).alias(f"{prefix}_{n}_k") for n in names]) \
+        .drop(f"{prefix}_all")
+
+
 def kind(v: Column) -> Column:
     """Kind name of a VARIANT scalar: BIGINT, DECIMAL(p,s), DOUBLE, STRING,
     BOOLEAN, VOID (JSON null); OBJECT<..> or ARRAY<..> for containers."""
@@ -104,3 +121,30 @@ def epoch_seconds_to_timestamp(v: Column) -> Column:
 def is_numeric_text(text: Column) -> Column:
     """A decimal number written as text, optionally signed or in exponent form."""
     return F.regexp_like(F.trim(text), F.lit(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"))
+
+
+def typed(v: Column, k: Column, target: str) -> Column:
+    """Typed value of a VARIANT whose kind ``k`` is known:
+    ``integer`` (an integer token), ``lenient_integer``, ``string``,
+    ``number`` (double) or ``epoch`` (timestamp from epoch seconds)."""
+    is_num = F.coalesce(F.regexp_like(k, F.lit(NUMBER_KIND_PATTERN)), F.lit(False))
+    if target == "integer":
+        return F.when(k == "BIGINT", F.try_variant_get(v, "$", "bigint"))
+    if target == "string":
+        return F.when(k == "STRING", F.try_variant_get(v, "$", "string"))
+    if target == "number":
+        return F.when(is_num, F.try_variant_get(v, "$", "double"))
+    if target == "epoch":
+        secs = F.when(is_num, F.try_variant_get(v, "$", "decimal(38,9)"))
+        return F.when(F.abs(secs) < F.lit(MAX_TIMESTAMP_SECONDS),
+                      F.timestamp_micros(F.floor(secs * F.lit(1_000_000)).cast("bigint")))
+    if target == "lenient_integer":
+        dbl = F.try_variant_get(v, "$", "double")
+        text = F.try_variant_get(v, "$", "string")
+        whole_decimal = F.regexp_like(k, F.lit(r"^DECIMAL\(\d+,0\)$"))
+        return (F.when(k == "BIGINT", F.try_variant_get(v, "$", "bigint"))
+                .when(whole_decimal, F.try_variant_get(v, "$", "decimal(38,0)").try_cast("bigint"))
+                .when(k == "DOUBLE", F.when(dbl == F.floor(dbl), dbl.try_cast("bigint")))
+                .when(k == "STRING", F.when(F.regexp_like(text, F.lit(r"^-?[0-9]+$")),
+                                            text.try_cast("bigint"))))
+    raise ValueError(target)

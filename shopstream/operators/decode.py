@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions import jsonkinds as J
@@ -11,6 +11,9 @@ from shopstream.functions.timeutil import MICROS_PER_HOUR, bucket_index, truncat
 # The four actions the shop emits; anything else is an unknown action.
 KNOWN_ACTIONS = ["click", "view", "scroll", "purchase"]
 
+# Keys of an event message, in the order producers write them.
+EVENT_KEYS = ["user_id", "url", "action", "session_id", "timestamp", "amount"]
+
 DECODED_COLUMNS = ["partition", "offset", "broker_time", "user_id", "url", "action",
                    "session_id", "event_time", "amount", "malformed"]
 
@@ -30,17 +33,17 @@ def decode_events(records: DataFrame) -> DataFrame:
         "partition", "offset", F.col("timestamp").alias("broker_time"),
         F.when(F.col("value").isNotNull() & F.is_valid_utf8(text) & J.starts_as_object(text),
                J.parse_json_text(text)).alias("_v"))
-    ok = F.col("_v").isNotNull()
-    v = F.col("_v")
-    return parsed.select(
+    fields = J.with_field_kinds(parsed, "_v", EVENT_KEYS)
+
+    def get(name: str, target: str) -> Column:
+        return J.typed(F.col(f"_f_{name}"), F.col(f"_f_{name}_k"), target).alias(
+            "event_time" if name == "timestamp" else name)
+
+    return fields.select(
         "partition", "offset", "broker_time",
-        F.when(ok, J.as_integer_token(J.field(v, "user_id"))).alias("user_id"),
-        F.when(ok, J.as_string(J.field(v, "url"))).alias("url"),
-        F.when(ok, J.as_string(J.field(v, "action"))).alias("action"),
-        F.when(ok, J.as_string(J.field(v, "session_id"))).alias("session_id"),
-        F.when(ok, J.epoch_seconds_to_timestamp(J.field(v, "timestamp"))).alias("event_time"),
-        F.when(ok, J.as_double(J.field(v, "amount"))).alias("amount"),
-        (~ok).alias("malformed"),
+        get("user_id", "integer"), get("url", "string"), get("action", "string"),
+        get("session_id", "string"), get("timestamp", "epoch"), get("amount", "number"),
+        F.col("_v").isNull().alias("malformed"),
     )
 
 

@@ -9,19 +9,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.functions.timeutil import truncate
+
 WINDOW = "5 minutes"
+WINDOW_SECONDS = 300
 FEATURE_NAMES = ["clicks_in_session", "time_on_page"]
 
 
-def _windowed(events: DataFrame, window: str) -> DataFrame:
-    return (events.where(F.col("event_time").isNotNull())
-            .withColumn("_w", F.window("event_time", window)))
+def window_micros(window: str | int) -> int:
+    """Length of a tumbling window given in seconds or as '<n> <unit>'."""
+    if isinstance(window, int):
+        return window * 1_000_000
+    n, unit = window.split()
+    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.lower().rstrip("s")]
+    return int(n) * seconds * 1_000_000
+
+
+def _window_start(window: str | int) -> Column:
+    """Epoch-aligned start of the half-open tumbling window holding the
+    event time (null when the event time is null)."""
+    return truncate(F.col("event_time"), window_micros(window))
+
+
+def _timed_groups(grouped, aggs: list[Column]) -> DataFrame:
+    """Aggregate, then drop the group of events without an event time.
+
+    The drop is a filter on an aggregate, which Catalyst cannot push below
+    the aggregation into the decoding projection; a filter on event_time
+    itself would be pushed down and make every record parse its JSON twice.
+    """
+    return grouped.agg(*aggs, F.count("event_time").alias("_timed")) \
+        .where(F.col("_timed") > 0).drop("_timed")
 
 
-def session_features(events: DataFrame, window: str = WINDOW,
+def session_features(events: DataFrame, window: str | int = WINDOW,
                      keys: Sequence[str] = ()) -> DataFrame:
     """One row per (window, session_id) -- per extra ``keys`` too -- with
     ``clicks_in_session`` (exact 'click' events, may be 0), ``time_on_page``
@@ -29,23 +53,27 @@ def session_features(events: DataFrame, window: str = WINDOW,
     event is exactly 'purchase'). Events without an event time are dropped;
     a null session id is one group of its own."""
     secs = F.unix_seconds(F.col("event_time"))
-    return (_windowed(events, window)
-            .groupBy(*keys, "_w", "session_id")
-            .agg(F.count_if(F.col("action") == "click").alias("clicks_in_session"),
-                 (F.max(secs) - F.min(secs)).alias("time_on_page"),
-                 (F.count_if(F.col("action") == "purchase") > 0).cast("int").alias("label"))
-            .select(*keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+    length = window_micros(window)
+    grouped = events.groupBy(*keys, _window_start(window).alias("window_start"), "session_id")
+    return (_timed_groups(grouped, [
+                F.count_if(F.col("action") == "click").alias("clicks_in_session"),
+                (F.max(secs) - F.min(secs)).alias("time_on_page"),
+                (F.count_if(F.col("action") == "purchase") > 0).cast("int").alias("label")])
+            .select(*keys, "window_start",
+                    F.timestamp_micros(F.unix_micros("window_start") + F.lit(length)).alias("window_end"),
                     "session_id", "clicks_in_session", "time_on_page", "label"))
 
 
-def user_activity_features(events: DataFrame, window: str = WINDOW) -> DataFrame:
+def user_activity_features(events: DataFrame, window: str | int = WINDOW) -> DataFrame:
     """Per (window, user_id): events of any action and the mean gap between
     them (span / (events - 1), null for a single event)."""
     secs = F.unix_seconds(F.col("event_time"))
-    return (_windowed(events, window)
-            .groupBy("_w", "user_id")
-            .agg(F.count(F.lit(1)).alias("event_count"), (F.max(secs) - F.min(secs)).alias("_span"))
-            .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+    length = window_micros(window)
+    grouped = events.groupBy(_window_start(window).alias("window_start"), "user_id")
+    return (_timed_groups(grouped, [F.count("event_time").alias("event_count"),
+                                    (F.max(secs) - F.min(secs)).alias("_span")])
+            .select("window_start",
+                    F.timestamp_micros(F.unix_micros("window_start") + F.lit(length)).alias("window_end"),
                     "user_id", "event_count",
                     F.try_divide(F.col("_span").cast("double"), F.col("event_count") - 1)
                     .alias("mean_gap_seconds")))

@@ -131,7 +131,10 @@ def _batch_inputs(events: DataFrame, train_ids: list[int], settings: TrainerSett
     names = list(settings.feature_names)
     gated = events.where(F.col("batch_id").isin(train_ids))
     feats = session_features(gated, settings.window, keys=["batch_id"])
-    (feats.repartitionByRange("batch_id").sortWithinPartitions("batch_id")
+    # Ranges over (batch, window, session) keep files sorted by batch for
+    # pruning while splitting a heavy batch across several tasks.
+    (feats.repartitionByRange("batch_id", "window_start", "session_id")
+     .sortWithinPartitions("batch_id", "window_start", "session_id")
      .write.mode("overwrite").parquet(f"{work_dir}/features"))
     stored = spark.read.parquet(f"{work_dir}/features")
     key = feature_sample_key(F.col("batch_id"))

@@ -82,7 +82,9 @@ def rejected_daily(verdicts: DataFrame) -> DataFrame:
     several reasons counts once under each."""
     from shopstream.functions.timeutil import utc_date
 
-    return (verdicts.where(~F.col("accepted"))
+    # Accepted requests have no errors, so the explode drops them without a
+    # filter that Catalyst would push into (and repeat) the JSON parsing.
+    return (verdicts
             .select(utc_date(F.col("received_at")).alias("day"),
                     F.explode(F.array_distinct("errors")).alias("error"))
             .groupBy("day", "error").agg(F.count(F.lit(1)).alias("n_requests")))

@@ -35,7 +35,22 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One log as a static DataFrame from ``<folder>/<name>.parquet``."""
     prepare(spark)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread_small_scan(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name)))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A log delivered as one large file with a single row group is read by a
+    single task, and JSON parsing then runs on one core. In that case the
+    raw rows are dealt round-robin over ``defaultParallelism`` partitions
+    before any parsing. A scan over many files already has enough
+    partitions and is left alone, so large inputs are never reshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None,
