@@ -63,3 +63,38 @@ def with_batch_id(df: DataFrame, time_col: str, origin_micros: int,
                   length_micros: int = MICROS_PER_HOUR, name: str = "batch_id") -> DataFrame:
     """Add the index of the fixed-length training batch holding ``time_col``."""
     return df.withColumn(name, bucket_index(F.col(time_col), length_micros, origin_micros))
+
+
+def arrival_delay_hourly(decoded: DataFrame, late_after_seconds: int = 300) -> DataFrame:
+    """Per UTC hour of broker time: records with an event time, those that
+    reached the broker more than ``late_after_seconds`` after it (late),
+    those stamped after their broker time (early), and the largest delay in
+    seconds -- the figures a stream's watermark delay is chosen from."""
+    delay = (F.unix_micros(F.col("broker_time")) - F.unix_micros(F.col("event_time"))) / F.lit(1_000_000)
+    return (decoded
+            .groupBy(truncate(F.col("broker_time"), MICROS_PER_HOUR).alias("hour_start"))
+            .agg(F.count("event_time").alias("n_timed"),
+                 F.count_if(delay > late_after_seconds).alias("n_late"),
+                 F.count_if(delay < 0).alias("n_early"),
+                 F.max(delay).alias("max_delay_seconds")))
+
+
+def repeated_records_hourly(records: DataFrame) -> DataFrame:
+    """Per UTC hour of broker time: records, and records whose value bytes
+    repeat an earlier record's (earlier by broker time, partition, offset).
+
+    The first copy of every value is found with a partial ``min`` per
+    value, so a value repeated millions of times costs one partial row per
+    task; values are grouped by their SHA-256 digest, which keeps the long
+    message bodies out of the shuffle.
+    """
+    hour = truncate(F.col("timestamp"), MICROS_PER_HOUR)
+    order = F.struct(F.col("timestamp"), F.col("partition"), F.col("offset"))
+    totals = records.groupBy(hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("n_records"))
+    firsts = (records.groupBy(F.sha2(F.col("value"), 256).alias("_h"))
+              .agg(F.min(order).alias("_first"))
+              .groupBy(truncate(F.col("_first.timestamp"), MICROS_PER_HOUR).alias("hour_start"))
+              .agg(F.count(F.lit(1)).alias("n_first")))
+    return (totals.join(firsts, "hour_start", "left")
+            .select("hour_start", "n_records",
+                    (F.col("n_records") - F.coalesce(F.col("n_first"), F.lit(0))).alias("n_repeats")))

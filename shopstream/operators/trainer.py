@@ -1,18 +1,20 @@
 """The online trainer: gate, features, cold start or one step, publish.
 
 Batches must run in order -- each step starts from the previous model -- so
-the trainer is a loop over batches on the driver in which every piece of
-per-row work is a Spark job:
+the order lives on the driver while every piece of per-row work is a Spark
+job:
 
-* one job computes the batch log (gate) for all batches;
+* one job computes the batch log (the gate) for all batches;
 * one job computes the batch-local session features of the batches that
   pass the gate and writes them, range-partitioned and sorted by batch, to
   the run folder; a second job keeps each batch's sample (at most
-  ``sample_cap`` rows by hash key, cut map-side by a partial window limit);
-* per batch, one aggregate over that batch's files (Parquet statistics skip
-  the others) gives the gradient on the sample and the accuracy of the
-  current model on all feature rows, and one small write appends the new
-  version to the model table.
+  ``sample_cap`` rows by hash key, cut map-side by a partial window limit)
+  as one array row per batch;
+* per chunk of consecutive batches, one job folds the gradient steps over
+  the chunk's samples inside a single ``aggregate`` expression (bounded
+  input: chunk size times the sample cap), one job measures each pre-step
+  model on all of its batch's feature rows, and one write appends the
+  chunk's versions to the model table as a single file.
 
 The model table is the trainer's memory: on start it resumes from the
 latest version and skips batches whose (stream_id, batch_id) is recorded,

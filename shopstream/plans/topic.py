@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.timeutil import MICROS_PER_HOUR, epoch_micros
 from shopstream.operators import features as feat
-from shopstream.operators.decode import decode_events, decode_quality_hourly, with_batch_id
+from shopstream.operators.decode import (arrival_delay_hourly, decode_events, decode_quality_hourly,
+                                         repeated_records_hourly, with_batch_id)
 from shopstream.operators.learning import Model, apply_step, gradient_aggregates
 from shopstream.operators.sample import SAMPLE_CAP, sample_rows
 from shopstream.operators.scoring import score_with_model
@@ -41,6 +42,16 @@ def topic_decode_quality(spark: SparkSession, folder: str) -> DataFrame:
     return decode_quality_hourly(decoded_topic(spark, folder))
 
 
+def topic_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly counts of late and early arrivals and the largest delay."""
+    return arrival_delay_hourly(decoded_topic(spark, folder))
+
+
+def topic_repeated_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly records and exact repeats of earlier records' bytes."""
+    return repeated_records_hourly(read_table(spark, folder, "topic_messages"))
+
+
 def topic_batch_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per hourly training batch: counts, gate verdict, trained so far."""
     return feat.batch_log(topic_with_batches(spark, folder))

@@ -136,3 +136,39 @@ def test_gradient_and_step(spark, case):
     assert B.close(step["w_time"], w[1] - 0.05 * (g[1] + 0.01 * w[1]))
     assert B.close(step["intercept"], b - 0.05 * g[2])
     assert step["update_count"] == 18 and step["last_batch_size"] == len(ev)
+
+
+def test_arrival_delay(spark, case):
+    folder, ev = case
+    e = ev.assign(h=ev.broker_micros - ev.broker_micros % B.HOUR)
+    rows = []
+    for h, grp in e.groupby("h"):
+        timed = grp[grp.event_time_micros.notna()]
+        delay = (timed.broker_micros - timed.event_time_micros.astype("int64")) / 1e6
+        rows.append((int(h), len(timed), int((delay > 300).sum()), int((delay < 0).sum()),
+                     float(delay.max()) if len(timed) else None))
+    got = _rows(T.topic_arrival_delay(spark, folder).select(
+        F.unix_micros("hour_start").alias("h"), "n_timed", "n_late", "n_early", "max_delay_seconds"),
+        ["h", "n_timed", "n_late", "n_early", "max_delay_seconds"])
+    assert got == _sorted(rows)
+
+
+def test_repeated_records(spark, case):
+    import pyarrow.parquet as pq
+
+    folder, _ = case
+    raw = pq.read_table(f"{folder}/topic_messages.parquet",
+                        columns=["partition", "offset", "timestamp", "value"]).to_pandas()
+    raw["us"] = raw["timestamp"].astype("int64") // (1_000 if "ns" in str(raw["timestamp"].dtype) else 1)
+    raw = raw.sort_values(["us", "partition", "offset"])
+    seen, repeat = set(), []
+    for v in raw["value"]:
+        key = None if v is None else bytes(v)
+        repeat.append(key in seen)
+        seen.add(key)
+    raw["repeat"] = repeat
+    raw["h"] = raw["us"] - raw["us"] % B.HOUR
+    expected = _sorted((int(h), len(g), int(g.repeat.sum())) for h, g in raw.groupby("h"))
+    got = _rows(T.topic_repeated_records(spark, folder).select(
+        F.unix_micros("hour_start").alias("h"), "n_records", "n_repeats"), ["h", "n_records", "n_repeats"])
+    assert got == expected
