@@ -28,6 +28,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,7 +194,7 @@ def _chunk_accuracy(spark: SparkSession, feats: DataFrame, before: list[tuple[in
 def train_batches(events: DataFrame, table: ModelTable, start: Model | None = None,
                   stream_id: str | None = None, settings: TrainerSettings | None = None,
                   work_dir: str | None = None, stop_after: int | None = None,
-                  chunk_size: int = 48) -> list[BatchResult]:
+                  chunk_size: int = 96) -> list[BatchResult]:
     """Replay the trainer over ``events`` (decoded, with ``batch_id``).
 
     ``start`` is the model before the first batch; None means a cold start
@@ -209,15 +210,22 @@ def train_batches(events: DataFrame, table: ModelTable, start: Model | None = No
     work_dir = work_dir or f"{table.path}-work-{uuid.uuid4().hex[:8]}"
     names = list(settings.feature_names)
 
-    log = {r["batch_id"]: r for r in batch_log(events).collect()}  # one row per batch
-    train_ids = sorted(b for b, r in log.items() if r["status"] == "train")
-    done = table.recorded_batches(stream_id)
-    resumed, version = table.current_model()
-    model = resumed if (resumed is not None or version > 0) else start
-    todo = [b for b in train_ids if b not in done]
-    if not todo:
-        return []
-    feats, samples = _batch_inputs(events.where(F.col("batch_id") >= todo[0]), todo, settings, work_dir)
+    # The gate and the features both read the decoded events: keep the four
+    # columns they use (spilling to disk when large) so the topic is parsed once.
+    events = events.select("batch_id", "event_time", "session_id", "action") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        log = {r["batch_id"]: r for r in batch_log(events).collect()}  # one row per batch
+        train_ids = sorted(b for b, r in log.items() if r["status"] == "train")
+        done = table.recorded_batches(stream_id)
+        resumed, version = table.current_model()
+        model = resumed if (resumed is not None or version > 0) else start
+        todo = [b for b in train_ids if b not in done]
+        if not todo:
+            return []
+        feats, samples = _batch_inputs(events.where(F.col("batch_id") >= todo[0]), todo, settings, work_dir)
+    finally:
+        events.unpersist()
 
     results: list[BatchResult] = []
     try:

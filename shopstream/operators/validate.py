@@ -36,19 +36,27 @@ def validate_requests(requests: DataFrame, require_amount: bool = False) -> Data
     parsed = requests.withColumn(
         "_v", F.when(_content_type_ok(F.col("content_type")) & J.starts_as_object(body),
                      J.parse_json_text(body)))
+    parsed = J.with_field_kinds(parsed, "_v", EVENT_FIELDS)
     v = F.col("_v")
-    user_id = J.as_lenient_integer(J.field(v, "user_id"))
-    ts = J.as_lenient_integer(J.field(v, "timestamp"))
-    url = J.as_string(J.field(v, "url"))
-    action = J.as_string(J.field(v, "action"))
-    session_id = J.as_string(J.field(v, "session_id"))
-    amount_v = J.field(v, "amount")
-    amount_kind = J.kind(amount_v)
-    amount_text = F.try_variant_get(amount_v, "$", "string")
-    amount = (F.when(J.is_number(amount_v), F.try_variant_get(amount_v, "$", "double"))
+
+    def fv(name: str) -> Column:
+        return F.col(f"_f_{name}")
+
+    def fk(name: str) -> Column:
+        return F.col(f"_f_{name}_k")
+
+    user_id = J.typed(fv("user_id"), fk("user_id"), "lenient_integer")
+    ts = J.typed(fv("timestamp"), fk("timestamp"), "lenient_integer")
+    url = J.typed(fv("url"), fk("url"), "string")
+    action = J.typed(fv("action"), fk("action"), "string")
+    session_id = J.typed(fv("session_id"), fk("session_id"), "string")
+    amount_kind = fk("amount")
+    amount_text = F.try_variant_get(fv("amount"), "$", "string")
+    amount = (F.when(F.regexp_like(amount_kind, F.lit(J.NUMBER_KIND_PATTERN)),
+                     F.try_variant_get(fv("amount"), "$", "double"))
               .when((amount_kind == "STRING") & J.is_numeric_text(amount_text),
                     F.trim(amount_text).try_cast("double")))
-    amount_ok = amount_v.isNull() | (amount_kind == "VOID") | amount.isNotNull()
+    amount_ok = fv("amount").isNull() | (amount_kind == "VOID") | amount.isNotNull()
     if require_amount:
         amount_ok = amount_ok & ~((action == "purchase") & amount.isNull())
     checks = [
@@ -61,7 +69,7 @@ def validate_requests(requests: DataFrame, require_amount: bool = False) -> Data
     ]
     field_errors = F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, ok in checks]))
     typed = parsed.select(
-        "*", user_id.alias("_user_id"), url.alias("_url"), action.alias("_action"),
+        *requests.columns, user_id.alias("_user_id"), url.alias("_url"), action.alias("_action"),
         session_id.alias("_session_id"), ts.alias("_timestamp"), amount.alias("_amount"),
         F.when(v.isNull(), F.array(F.lit("body"))).otherwise(field_errors).alias("errors"))
     accepted = F.size("errors") == 0
