@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopstream.functions import jsonkinds as J
 from shopstream.operators.decode import KNOWN_ACTIONS
 
-# Field order of the event contract; errors are listed in this order.
+# Field order of an event; errors are listed in this order.
 EVENT_FIELDS = ["user_id", "url", "action", "session_id", "timestamp", "amount"]
 EVENT_SCHEMA = ("user_id bigint, url string, action string, session_id string, "
                 "timestamp bigint, amount double")
@@ -28,7 +28,7 @@ def validate_requests(requests: DataFrame, require_amount: bool = False) -> Data
 
     ``errors`` is ``['body']`` when the body is not a JSON object or the
     content type is neither absent nor application/json; otherwise it lists
-    the failing fields in contract order. Typed fields are filled only for
+    the failing fields in event field order. Typed fields are filled only for
     accepted requests. With ``require_amount`` a purchase must carry an
     amount.
     """
@@ -80,7 +80,7 @@ def validate_requests(requests: DataFrame, require_amount: bool = False) -> Data
 
 
 def event_json(df: DataFrame) -> Column:
-    """JSON text of an accepted event with exactly the six contract keys in
+    """JSON text of an accepted event with exactly the six event keys in
     order; a missing amount is written as null. Non-ASCII text is kept."""
     return F.to_json(F.struct(*[F.col(c) for c in EVENT_FIELDS]), {"ignoreNullFields": "false"})
 

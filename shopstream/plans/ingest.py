@@ -14,7 +14,7 @@ VERDICT_COLUMNS = ["request_id", "accepted", "errors", "user_id", "url", "action
 
 
 def ingest_verdicts(spark: SparkSession, folder: str, require_amount: bool = False) -> DataFrame:
-    """Every posted body judged against the event contract."""
+    """Every posted body judged against the event schema."""
     return validate_requests(read_table(spark, folder, "ingest_requests"), require_amount) \
         .select(*VERDICT_COLUMNS)
 

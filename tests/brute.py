@@ -8,7 +8,7 @@ import math
 import pandas as pd
 import pyarrow.parquet as pq
 
-from tests import reference_impl as R
+from tests import rules as R
 
 ORIGIN_MICROS = 1772409600 * 1_000_000  # 2026-03-02T00:00:00Z
 HOUR, FIVE_MIN = 3_600 * 1_000_000, 300 * 1_000_000

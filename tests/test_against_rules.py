@@ -13,7 +13,7 @@ from shopstream.operators.models import decode_snapshots
 from shopstream.operators.scoring import check_prediction_inputs
 from shopstream.operators.validate import validate_requests
 from shopstream.sources.tables import read_table
-from tests import reference_impl as R
+from tests import rules as R
 
 
 def _same(a, b) -> bool:

@@ -12,7 +12,7 @@ from shopstream.operators.models import decode_snapshots
 from shopstream.plans import models as M
 from shopstream.plans import serving as S
 from shopstream.sources.tables import read_table
-from tests import reference_impl as R
+from tests import rules as R
 from tests.brute import close
 
 
