@@ -94,14 +94,21 @@ def encode_snapshots(decoded: DataFrame) -> DataFrame:
             .select("write_id", "model_key", encode_snapshot(decoded).alias("blob_out")))
 
 
+def is_state_change(decoded: DataFrame) -> Column:
+    """Writes that change a key's state: well-formed sets and deletes."""
+    return F.col("well_formed") | (F.col("op") == "delete")
+
+
 def state_events(decoded: DataFrame) -> DataFrame:
-    """Writes that change a key's state: well-formed sets and deletes, with
-    the state each leaves behind as one struct."""
+    """Every write with the state it leaves behind as one struct, null for
+    malformed sets (which change nothing). Keeping those rows instead of
+    filtering them out stops Catalyst from pushing the filter into the scan,
+    which would parse every blob twice."""
     is_set = F.col("op") == "set"
-    return (decoded.where(F.col("well_formed") | (F.col("op") == "delete"))
-            .select("model_key", "written_at", "write_id",
-                    F.struct(is_set.alias("exists"), F.col("write_id").alias("as_of_write_id"),
-                             *[F.col(c) for c in MODEL_FIELDS]).alias("state")))
+    state = F.struct(is_set.alias("exists"), F.col("write_id").alias("as_of_write_id"),
+                     *[F.col(c) for c in MODEL_FIELDS])
+    return decoded.select("model_key", "written_at", "write_id",
+                          F.when(is_state_change(decoded), state).alias("state"))
 
 
 def state_columns(state: Column) -> list[Column]:

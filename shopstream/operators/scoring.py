@@ -69,8 +69,9 @@ def score_requests_asof(requests: DataFrame, decoded_writes: DataFrame,
     events = state_events(decoded_writes)
     left_order = F.struct(F.col("requested_at").alias("t"), F.lit(1).alias("k"),
                           F.col("request_id").alias("i"))
-    right_order = F.struct(F.col("written_at").alias("t"), F.lit(0).alias("k"),
-                           F.col("write_id").alias("i"))
+    # Malformed sets carry no state and no order, so they never win.
+    right_order = F.when(F.col("state").isNotNull(), F.struct(
+        F.col("written_at").alias("t"), F.lit(0).alias("k"), F.col("write_id").alias("i")))
     kwargs = {} if bucket_micros is None else {"bucket_micros": bucket_micros}
     joined = asof_join(checked, events, ["model_key"], "requested_at", "written_at",
                        left_order, right_order, F.col("state"), "state", **kwargs)
