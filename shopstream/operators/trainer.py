@@ -95,6 +95,21 @@ class ModelTable:
         (self.spark.createDataFrame(rows, schema).withColumn("written_at", F.current_timestamp())
          .coalesce(1).write.mode("append").parquet(self.path))
 
+    def as_snapshot_log(self) -> DataFrame:
+        """The versions as the serving side's state-store log
+        (``write_id, written_at, model_key, op, blob``): a set with the
+        snapshot JSON per version, a delete per reset. Serving jobs read it
+        like any other write log."""
+        from shopstream.operators.models import encode_snapshot
+
+        versions = self.read().select(
+            F.col("version").alias("write_id"), "written_at", F.col("model_id").alias("model_key"),
+            F.when(F.col("is_reset"), F.lit("delete")).otherwise(F.lit("set")).alias("op"),
+            "weights", "intercept", "update_count", "last_batch_size", "last_accuracy",
+            "stream_id", "batch_id")
+        return versions.select("write_id", "written_at", "model_key", "op",
+                               F.when(F.col("op") == "set", encode_snapshot(versions)).alias("blob"))
+
     def reset(self) -> None:
         """Record a reset: readers and the trainer see no model until a new fit."""
         _, version = self.current_model()

@@ -109,3 +109,14 @@ def test_model_from_table_resumes(spark, sf0001):
     assert isinstance(model, Model) and version > 0
     table.reset()
     assert table.current_model()[0] is None
+
+
+def test_model_table_feeds_serving(spark, sf0001):
+    from shopstream.operators.models import decode_snapshots, latest_state
+
+    table, _ = TR.replay(spark, sf0001, TR.ZERO_MODEL)
+    model, version = table.current_model()
+    state = latest_state(decode_snapshots(table.as_snapshot_log())).first()
+    assert state["exists"] and state["as_of_write_id"] == version
+    assert state["weights"] == list(model.weights) and state["intercept"] == model.intercept
+    assert state["update_count"] == model.update_count
