@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.operators.decode import decode_events
+from shopstream.functions.timeutil import MICROS_PER_HOUR, bucket_index
+from shopstream.operators.decode import decode_events, with_batch_id
+from shopstream.operators.learning import Model
 from shopstream.operators.trainer import ModelTable, TrainerSettings, train_batches
-from shopstream.streaming.common import batch_dir, start_foreach
+from shopstream.streaming.common import batch_dir, read_batches, start_foreach
 from shopstream.streaming.topic import micro_batch_log
 
 
@@ -45,3 +47,62 @@ def start_training(records: DataFrame, table: ModelTable, stream_id: str, checkp
             batch.unpersist()
 
     return start_foreach(records, step, checkpoint, trigger)
+
+
+STAGED_COLUMNS = ["batch_id", "event_time", "session_id", "action", "partition", "broker_time"]
+
+
+def start_hourly_training(records: DataFrame, table: ModelTable, stream_id: str, checkpoint: str,
+                          work_root: str, origin_micros: int, length_micros: int = MICROS_PER_HOUR,
+                          start: Model | None = None, settings: TrainerSettings | None = None,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Train on fixed-length batches of broker time (hours by default)
+    while the topic streams in, however the micro-batches fall.
+
+    Each micro-batch stages its decoded events under its own folder,
+    partitioned by training batch, and records the newest broker time seen
+    per topic partition. Broker times rise with offsets inside a partition,
+    so every batch ending before the oldest of those per-partition times is
+    complete; those batches are trained, in order, with the table trainer,
+    which skips batches already published for ``stream_id``. The stream
+    position lives in ``checkpoint``; a replayed micro-batch rewrites the same
+    staged folder and publishes nothing twice. :func:`finish_hourly_training`
+    trains the batches still open when a finite replay ends.
+    """
+
+    def step(batch: DataFrame, micro_id: int) -> None:
+        spark = batch.sparkSession
+        decoded = with_batch_id(decode_events(batch), "broker_time", origin_micros, length_micros)
+        decoded.select(*STAGED_COLUMNS).write.mode("overwrite").partitionBy("batch_id") \
+            .parquet(f"{work_root}/staged/epoch={micro_id}")
+        newest = decoded.groupBy("partition").agg(F.max("broker_time").alias("newest"))
+        if micro_id > 0:
+            previous = read_batches(spark, f"{work_root}/progress/epoch={micro_id - 1}",
+                                    "partition int, newest timestamp")
+            newest = newest.unionByName(previous).groupBy("partition").agg(F.max("newest").alias("newest"))
+        newest.coalesce(1).write.mode("overwrite").parquet(f"{work_root}/progress/epoch={micro_id}")
+        closed = (spark.read.parquet(f"{work_root}/progress/epoch={micro_id}")
+                  .agg(bucket_index(F.min("newest"), length_micros, origin_micros)).first()[0])
+        if closed is not None:
+            _train_closed(spark, table, stream_id, work_root, closed, start, settings, micro_id)
+
+    return start_foreach(records, step, checkpoint, trigger)
+
+
+def _train_closed(spark, table: ModelTable, stream_id: str, work_root: str, before: int | None,
+                  start: Model | None, settings: TrainerSettings | None, tag) -> None:
+    staged = read_batches(spark, f"{work_root}/staged",
+                          "event_time timestamp, session_id string, action string, partition int, "
+                          "broker_time timestamp, batch_id bigint, epoch bigint")
+    done = table.recorded_batches(stream_id)
+    events = staged if before is None else staged.where(F.col("batch_id") < before)
+    if done:
+        events = events.where(F.col("batch_id") > max(done))
+    train_batches(events, table, start=start, stream_id=stream_id, settings=settings,
+                  work_dir=f"{work_root}/train-{tag}")
+
+
+def finish_hourly_training(spark, table: ModelTable, stream_id: str, work_root: str,
+                           start: Model | None = None, settings: TrainerSettings | None = None) -> None:
+    """Train every staged batch not yet published: the end of a replay."""
+    _train_closed(spark, table, stream_id, work_root, None, start, settings, "final")
