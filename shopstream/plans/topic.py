@@ -13,6 +13,7 @@ from shopstream.operators.decode import (arrival_delay_hourly, decode_events, de
 from shopstream.operators.learning import Model, apply_step, gradient_aggregates
 from shopstream.operators.sample import SAMPLE_CAP, sample_rows
 from shopstream.operators.scoring import score_with_model
+from shopstream.session import new_run_dir
 from shopstream.sources.tables import read_table
 
 # Training batches are whole hours of broker time counted from this instant.
@@ -32,9 +33,13 @@ def topic_with_batches(spark: SparkSession, folder: str) -> DataFrame:
                          epoch_micros(BATCH_ORIGIN), BATCH_LENGTH_MICROS)
 
 
-def decode_topic_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Every broker record as a typed event (malformed ones with null fields)."""
-    return decoded_topic(spark, folder)
+def decode_topic_events(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every broker record as a typed event (malformed ones with null fields),
+    written as a Parquet table under ``out_dir`` (a new folder under the
+    checkpoint root by default); returns the table as written."""
+    out_dir = out_dir or new_run_dir(spark, "decoded-events")
+    decoded_topic(spark, folder).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def topic_decode_quality(spark: SparkSession, folder: str) -> DataFrame:
