@@ -83,17 +83,24 @@ def start_batch_log(records: DataFrame, out_root: str, checkpoint: str,
     return start_foreach(records, write, checkpoint, trigger)
 
 
-def start_score_sessions(records: DataFrame, model_provider: Callable[[], Model | None],
+def start_score_sessions(records: DataFrame, model_provider: Callable[[object], Model | None],
                          out_root: str, checkpoint: str, window: str = WINDOW,
                          trigger: dict | None = None) -> StreamingQuery:
     """Score each micro-batch's session features with the model current at
-    that batch. ``model_provider`` is called once per micro-batch, so newly
-    published versions are picked up without restarting the stream."""
+    that batch. ``model_provider`` is called once per micro-batch with the
+    batch's newest broker time (None when empty) and returns the model in
+    force then, so newly published versions are picked up without
+    restarting the stream."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        feats = session_features(decode_events(batch), window)
-        scored = score_with_model(feats, model_provider())
-        scored.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
-            .parquet(batch_dir(out_root, batch_id))
+        batch = batch.persist()
+        try:
+            newest = batch.agg(F.max("timestamp")).first()[0]
+            feats = session_features(decode_events(batch), window)
+            scored = score_with_model(feats, model_provider(newest))
+            scored.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
+                .parquet(batch_dir(out_root, batch_id))
+        finally:
+            batch.unpersist()
 
     return start_foreach(records, write, checkpoint, trigger)
