@@ -90,34 +90,6 @@ def as_integer_token(v: Column) -> Column:
     return F.when(is_integer_token(v), F.try_variant_get(v, "$", "bigint"))
 
 
-def as_lenient_integer(v: Column) -> Column:
-    """A whole number in 64 bits from an integer token, a number with zero
-    fraction, or a string of ASCII digits with an optional leading minus.
-    Booleans, fractions and other strings give null."""
-    k = kind(v)
-    dbl = F.try_variant_get(v, "$", "double")
-    text = F.try_variant_get(v, "$", "string")
-    # VARIANT stores decimals with trailing zeros stripped, so a number with
-    # zero fraction (7.0) has scale 0 and a fractional one (7.5) does not.
-    whole_decimal = F.regexp_like(k, F.lit(r"^DECIMAL\(\d+,0\)$"))
-    return (
-        F.when(k == "BIGINT", F.try_variant_get(v, "$", "bigint"))
-        .when(whole_decimal, F.try_variant_get(v, "$", "decimal(38,0)").try_cast("bigint"))
-        .when(k == "DOUBLE", F.when(dbl == F.floor(dbl), dbl.try_cast("bigint")))
-        .when(k == "STRING", F.when(F.regexp_like(text, F.lit(r"^-?[0-9]+$")), text.try_cast("bigint")))
-    )
-
-
-def epoch_seconds_to_timestamp(v: Column) -> Column:
-    """Timestamp from a JSON number of epoch seconds, fraction kept to the
-    microsecond (floored); null for non-numbers and values outside the range
-    a Spark timestamp can hold."""
-    secs = F.when(is_number(v), F.try_variant_get(v, "$", "decimal(38,9)"))
-    micros = F.floor(secs * F.lit(1_000_000))
-    return F.when(F.abs(secs) < F.lit(MAX_TIMESTAMP_SECONDS),
-                  F.timestamp_micros(micros.cast("bigint")))
-
-
 def is_numeric_text(text: Column) -> Column:
     """A decimal number written as text, optionally signed or in exponent form."""
     return F.regexp_like(F.trim(text), F.lit(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"))

@@ -14,9 +14,6 @@ KNOWN_ACTIONS = ["click", "view", "scroll", "purchase"]
 # Keys of an event message, in the order producers write them.
 EVENT_KEYS = ["user_id", "url", "action", "session_id", "timestamp", "amount"]
 
-DECODED_COLUMNS = ["partition", "offset", "broker_time", "user_id", "url", "action",
-                   "session_id", "event_time", "amount", "malformed"]
-
 
 def decode_events(records: DataFrame) -> DataFrame:
     """Typed events from broker records (``partition, offset, timestamp, value``).

@@ -62,15 +62,6 @@ def gradient(features: DataFrame, model: Model) -> DataFrame:
     return features.agg(*gradient_aggregates(model))
 
 
-def accuracy_aggregates(model: Model, label: str = "label", where: Column | None = None,
-                        threshold: float = 0.5) -> list[Column]:
-    """Share of rows whose thresholded probability equals the label, and the row count."""
-    keep = F.lit(True) if where is None else where
-    predicted = (probability(model) >= threshold).cast("int")
-    return [F.avg(F.when(keep, (predicted == F.col(label)).cast("double"))).alias("accuracy"),
-            F.count_if(keep).alias("n_eval_rows")]
-
-
 def apply_step(model: Model, grads: Sequence[float | None], grad_intercept: float | None,
                n_rows: int, lr: float = LEARNING_RATE, l2: float = L2_PENALTY) -> Model:
     """One gradient step: ``w_j -= lr * (g_j + l2 * w_j)``, ``b -= lr * g_b``.

@@ -15,7 +15,6 @@ from shopstream.functions.math import margin_from_array, sigmoid
 
 MODEL_FIELDS = ["weights", "intercept", "update_count", "last_batch_size", "last_accuracy",
                 "stream_id", "batch_id"]
-DECODED_SNAPSHOT_COLUMNS = ["write_id", "written_at", "model_key", "op", "well_formed", *MODEL_FIELDS]
 
 # Names of the weights in the model's feature order.
 WEIGHT_NAMES = ["clicks_in_session", "time_on_page"]

@@ -31,20 +31,6 @@ def sample_rows(features: DataFrame, n: int | None = SAMPLE_CAP,
     return ordered.drop("_key")
 
 
-def mark_sample_per_group(features: DataFrame, group_cols: Sequence[str], key: Column,
-                          n: int | None = SAMPLE_CAP, flag: str = "in_sample") -> DataFrame:
-    """Flag the ``n`` smallest-key rows of every group, keeping all rows.
-
-    The rank is a window per group; use :func:`sample_per_group` when only
-    the sampled rows are needed, which lets Spark cut each group to ``n``
-    rows before the shuffle.
-    """
-    if n is None:
-        return features.withColumn(flag, F.lit(True))
-    w = Window.partitionBy(*group_cols).orderBy(key.asc(), F.col("session_id").asc_nulls_first())
-    return features.withColumn(flag, F.row_number().over(w) <= n)
-
-
 def sample_per_group(features: DataFrame, group_cols: Sequence[str], key: Column,
                      n: int = SAMPLE_CAP) -> DataFrame:
     """Only the ``n`` smallest-key rows of every group (planned with a

@@ -9,7 +9,7 @@ from shopstream.functions.math import margin, margin_from_array, sigmoid
 from shopstream.functions.querystring import last_param, parse_signed_long, query_pairs
 from shopstream.operators.asof import asof_join
 from shopstream.operators.learning import Model
-from shopstream.operators.models import model_ready, state_columns, state_events
+from shopstream.operators.models import model_ready, state_events
 
 
 def input_valid(clicks: Column, time_on_page: Column) -> Column:
@@ -87,6 +87,3 @@ def score_requests_asof(requests: DataFrame, decoded_writes: DataFrame,
         F.when(state["exists"].isNotNull(), state["as_of_write_id"]).alias("as_of_write_id"),
         "requested_at")
 
-
-__all__ = ["input_valid", "score_with_model", "check_prediction_inputs", "score_requests_asof",
-           "model_from_state_row", "state_columns"]
