@@ -21,8 +21,8 @@ def sample_rows(features: DataFrame, n: int | None = SAMPLE_CAP,
                 key: Column | None = None) -> DataFrame:
     """The ``n`` rows with the smallest sample keys (ties: session_id, nulls
     first); all rows when there are fewer. Plans as a map-side top-k
-    (TakeOrderedAndProject), so no task ever holds more than ``n`` rows per
-    input partition."""
+    (TakeOrderedAndProject), so no task holds more than ``n`` rows per input
+    partition."""
     key = feature_sample_key() if key is None else key
     ordered = features.withColumn("_key", key).orderBy(
         F.col("_key").asc(), F.col("session_id").asc_nulls_first())
@@ -32,9 +32,24 @@ def sample_rows(features: DataFrame, n: int | None = SAMPLE_CAP,
 
 
 def sample_per_group(features: DataFrame, group_cols: Sequence[str], key: Column,
-                     n: int = SAMPLE_CAP) -> DataFrame:
-    """Only the ``n`` smallest-key rows of every group (planned with a
-    partial WindowGroupLimit ahead of the exchange)."""
-    w = Window.partitionBy(*group_cols).orderBy(F.col("_key").asc(), F.col("session_id").asc_nulls_first())
-    return (features.withColumn("_key", key).withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") <= n).drop("_rank", "_key"))
+                     n: int = SAMPLE_CAP, spread: int = 16) -> DataFrame:
+    """Only the ``n`` smallest-key rows of every group (ties: session_id,
+    nulls first).
+
+    A window ranked over a whole group would hold a heavy group -- one busy
+    hour can carry a third of the rows -- in a single task. The key is a
+    uniform hash, so the rows are first ranked within ``spread`` slices of
+    each group (taken from the key's leading hex digits) and cut to ``n``
+    per slice; the final rank per group then sees at most ``spread * n``
+    rows, however large the group is. With
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` above ``n`` Spark also
+    cuts each slice map-side before the shuffle.
+    """
+    order = [F.col("_key").asc(), F.col("session_id").asc_nulls_first()]
+    keyed = features.withColumn("_key", key).withColumn(
+        "_slice", F.pmod(F.conv(F.substring("_key", 1, 2), 16, 10).cast("int"), F.lit(spread)))
+    per_slice = Window.partitionBy(*group_cols, "_slice").orderBy(*order)
+    per_group = Window.partitionBy(*group_cols).orderBy(*order)
+    return (keyed.withColumn("_rank", F.row_number().over(per_slice)).where(F.col("_rank") <= n)
+            .withColumn("_rank", F.row_number().over(per_group)).where(F.col("_rank") <= n)
+            .drop("_rank", "_key", "_slice"))
