@@ -110,3 +110,40 @@ def test_snapshot_corner_cases(spark):
     assert report["c"]["exists"] is False
     # equal write times: the larger write id wins
     assert report["d"]["weights"] == {"clicks_in_session": 3.0, "time_on_page": 4.0}
+
+
+def test_one_step_example(spark):
+    from shopstream.operators.learning import Model, sgd_step, sgd_fold_expr
+
+    rows = spark.createDataFrame([(2, 30, 1), (1, 0, 0), (0, 60, 0)],
+                                 "clicks_in_session bigint, time_on_page bigint, label int")
+    start = Model(weights=(0.12, -0.04), intercept=-0.9069, update_count=17)
+    stepped = sgd_step(rows, start)
+    assert [round(w, 8) for w in stepped.weights] == [0.14359606, 0.35773435]
+    assert round(stepped.intercept, 8) == -0.89826785 and stepped.update_count == 18
+    # the batched fold gives the same step
+    agg = rows.agg(F.collect_list(F.struct(
+        F.col("clicks_in_session").cast("double").alias("x0"), F.col("time_on_page").cast("double").alias("x1"),
+        F.col("label").cast("double").alias("y"))).alias("rows"))
+    folded = agg.select(F.array(F.struct(F.lit(1).cast("bigint").alias("batch_id"), "rows")).alias("batches")) \
+        .select(F.expr(sgd_fold_expr(start, "batches")).alias("outs")).first()["outs"]
+    assert round(folded[0]["w0"], 8) == 0.14359606 and round(folded[0]["w1"], 8) == 0.35773435
+    assert round(folded[0]["b"], 8) == -0.89826785 and folded[0]["uc"] == 18
+
+
+def test_score_examples(spark):
+    from shopstream.operators.learning import Model
+    from shopstream.operators.scoring import score_with_model
+
+    probes = [(1, 2, 0.295900), (3, 4, 0.330284), (5, 6, 0.366584), (7, 8, 0.404464),
+              (10, 12, 0.453411), (15, 16, 0.562939), (20, 22, 0.648648), (5, 180, 0.000549)]
+    df = spark.createDataFrame([(c, t) for c, t, _ in probes], "clicks_in_session bigint, time_on_page bigint")
+    model = Model(weights=(0.12, -0.04), intercept=-0.9069)
+    got = {(r[0], r[1]): r["purchase_probability"] for r in score_with_model(df, model).collect()}
+    for c, t, p in probes:
+        assert round(got[(c, t)], 6) == p
+    none = score_with_model(df, None).collect()
+    assert all(r["model_ready"] is False and r["purchase_probability"] == 0.0 for r in none)
+    flags = score_with_model(spark.createDataFrame([(0, 5), (1, -1), (1, 0)], "clicks_in_session bigint, "
+                                                   "time_on_page bigint"), model).collect()
+    assert [r["input_valid"] for r in flags] == [False, False, True]
