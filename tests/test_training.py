@@ -120,3 +120,29 @@ def test_model_table_feeds_serving(spark, sf0001):
     assert state["exists"] and state["as_of_write_id"] == version
     assert state["weights"] == list(model.weights) and state["intercept"] == model.intercept
     assert state["update_count"] == model.update_count
+
+
+def test_replay_from_cold_start(spark, sf001):
+    cold = TR.cold_start_model(spark, sf001).first()
+    got = {r["batch_id"]: r for r in TR.replay_from_cold_start(spark, sf001).collect()}
+    b0 = min(got)
+    assert b0 == cold["batch_id"]
+    for c in ("w_clicks", "w_time", "intercept"):
+        assert B.close(got[b0][c], cold[c], 1e-6)
+    ev = B.decoded_events(sf001)
+    log = ev.assign(p=(ev.action == "purchase"), o=(ev.action.notna() & (ev.action != "purchase")))
+    stats = log.groupby("batch_id").agg(p=("p", "sum"), o=("o", "sum"))
+    later = sorted(b for b, r in stats.iterrows() if r.p > 0 and r.o > 0 and b > b0)
+    feats = B.session_features(ev, ["batch_id"])
+    batches = []
+    for b in later:
+        fb = feats[feats.batch_id == b]
+        keyed = sorted(fb.itertuples(), key=lambda r: (B.sample_key(int(r.window_start), r.session_id, b),
+                                                        r.session_id is not None, r.session_id or ""))[:5000]
+        batches.append((b, [((float(r.clicks_in_session), float(r.time_on_page)), float(r.label)) for r in keyed]))
+    start = ((got[b0]["w_clicks"], got[b0]["w_time"]), got[b0]["intercept"], 1)
+    expected = B.fold(start, batches)
+    assert sorted(got) == [b0] + [b for b, *_ in expected]
+    for b, w, intercept, uc in expected:
+        assert B.close(got[b]["w_clicks"], w[0], 1e-6) and B.close(got[b]["w_time"], w[1], 1e-6)
+        assert B.close(got[b]["intercept"], intercept, 1e-6) and got[b]["update_count"] == uc
