@@ -26,10 +26,26 @@ from pyspark.sql import functions as F
 from shopstream.functions.timeutil import MICROS_PER_HOUR, bucket_index
 
 
+def bucketed_right(right: DataFrame, by: Sequence[str], right_time: str, right_order: Column,
+                   right_value: Column, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+    """Right rows in the form the as-of join works on: key columns, time
+    bucket ``_b``, order ``_o`` and value ``_v``."""
+    return right.select(*[F.col(c) for c in by], bucket_index(F.col(right_time), bucket_micros).alias("_b"),
+                        right_order.alias("_o"), right_value.alias("_v"))
+
+
+def bucket_summaries(rb: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The last right value of every (key, bucket), with its order: a
+    partial aggregate, and a compact stand-in for the right side's history."""
+    return rb.groupBy(*by, "_b").agg(F.max_by(F.struct("_o", "_v"), "_o").alias("_last")) \
+        .select(*by, "_b", "_last._o", "_last._v")
+
+
 def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str],
               left_time: str, right_time: str,
               left_order: Column, right_order: Column, right_value: Column,
-              value_name: str = "asof", bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+              value_name: str = "asof", bucket_micros: int = MICROS_PER_HOUR,
+              summaries: DataFrame | None = None, right_bucketed: bool = False) -> DataFrame:
     """All ``left`` columns plus ``value_name``: the ``right_value`` of the
     right row with the greatest order key not above the left row's.
 
@@ -37,19 +53,26 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str],
     order rows of both sides together; the first field must be the time
     column. Put a kind marker after the time to decide whether a right row
     at the same time counts (sort it before the left rows) or not.
+
+    ``summaries`` (from :func:`bucket_summaries`, possibly several rows per
+    bucket) replaces the scan of the whole right history for the carried
+    values; ``right`` then only needs the rows of the buckets the left side
+    touches. With ``right_bucketed`` the right side is already in the form
+    returned by :func:`bucketed_right`.
     """
     by = list(by)
     left_cols = left.columns
     lb = left.select(*[F.col(c) for c in by], bucket_index(F.col(left_time), bucket_micros).alias("_b"),
                      left_order.alias("_o"), F.struct(*[F.col(c) for c in left_cols]).alias("_p"))
-    rb = right.select(*[F.col(c) for c in by], bucket_index(F.col(right_time), bucket_micros).alias("_b"),
-                      right_order.alias("_o"), right_value.alias("_v"))
+    rb = right if right_bucketed else bucketed_right(right, by, right_time, right_order, right_value,
+                                                     bucket_micros)
     value_type = rb.schema["_v"].dataType
     payload_type = lb.schema["_p"].dataType
     order_type = lb.schema["_o"].dataType
 
     # 2. last right value per (key, bucket), carried forward over buckets.
-    per_bucket = rb.groupBy(*by, "_b").agg(F.max_by("_v", "_o").alias("_v"))
+    per_bucket = (bucket_summaries(rb, by) if summaries is None else summaries) \
+        .groupBy(*by, "_b").agg(F.max_by("_v", "_o").alias("_v"))
     marks = lb.select(*by, "_b").distinct()
     carry_w = (Window.partitionBy(*by).orderBy("_b", "_t")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))

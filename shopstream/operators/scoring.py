@@ -57,24 +57,27 @@ def check_prediction_inputs(requests: DataFrame) -> DataFrame:
     return parsed.withColumn("errors", errors).withColumn("input_valid", F.size("errors") == 0)
 
 
-def score_requests_asof(requests: DataFrame, decoded_writes: DataFrame,
-                        bucket_micros: int | None = None) -> DataFrame:
-    """Answer every request with its key's model state as of its request
-    time (writes at the same instant count; later writes never do).
-
-    Invalid requests are refused (null ``model_ready`` and probability);
-    valid ones without a ready model get ``false`` and 0.0.
-    """
-    checked = check_prediction_inputs(requests)
-    events = state_events(decoded_writes)
-    left_order = F.struct(F.col("requested_at").alias("t"), F.lit(1).alias("k"),
-                          F.col("request_id").alias("i"))
-    # Malformed sets carry no state and no order, so they never win.
-    right_order = F.when(F.col("state").isNotNull(), F.struct(
+def write_order() -> Column:
+    """Order of a state-store write among requests: by time, writes before
+    requests at the same instant, then write id. Malformed sets (no state)
+    get no order, so they never win."""
+    return F.when(F.col("state").isNotNull(), F.struct(
         F.col("written_at").alias("t"), F.lit(0).alias("k"), F.col("write_id").alias("i")))
+
+
+def request_order() -> Column:
+    return F.struct(F.col("requested_at").alias("t"), F.lit(1).alias("k"), F.col("request_id").alias("i"))
+
+
+def answer_checked_requests(checked: DataFrame, events: DataFrame, summaries: DataFrame | None = None,
+                            bucket_micros: int | None = None, events_bucketed: bool = False) -> DataFrame:
+    """Answer parsed requests from state events (``state_events``), or from
+    the bucketed events of the touched hours plus ``summaries`` of the whole
+    history (see :func:`shopstream.operators.asof.asof_join`)."""
     kwargs = {} if bucket_micros is None else {"bucket_micros": bucket_micros}
     joined = asof_join(checked, events, ["model_key"], "requested_at", "written_at",
-                       left_order, right_order, F.col("state"), "state", **kwargs)
+                       request_order(), write_order(), F.col("state"), "state",
+                       summaries=summaries, right_bucketed=events_bucketed, **kwargs)
     state = F.col("state")
     ready = model_ready(state)
     z = margin_from_array([F.col("clicks_in_session"), F.col("time_on_page")],
@@ -87,3 +90,14 @@ def score_requests_asof(requests: DataFrame, decoded_writes: DataFrame,
         F.when(state["exists"].isNotNull(), state["as_of_write_id"]).alias("as_of_write_id"),
         "requested_at")
 
+
+def score_requests_asof(requests: DataFrame, decoded_writes: DataFrame,
+                        bucket_micros: int | None = None) -> DataFrame:
+    """Answer every request with its key's model state as of its request
+    time (writes at the same instant count; later writes never do).
+
+    Invalid requests are refused (null ``model_ready`` and probability);
+    valid ones without a ready model get ``false`` and 0.0.
+    """
+    return answer_checked_requests(check_prediction_inputs(requests), state_events(decoded_writes),
+                                   bucket_micros=bucket_micros)

@@ -5,11 +5,16 @@ answered once every write at or before its request time has arrived; the
 write log is delivered in ``written_at`` order, so the newest write time
 seen so far is a watermark for the writes. Each micro-batch:
 
-1. appends the state changes among its writes to ``<out>/writes``;
+1. decodes its writes into state events, stores them partitioned by hour
+   under ``<out>/writes`` and appends the last state of every (key, hour)
+   to ``<out>/summaries``;
 2. advances the write watermark (kept as a one-row table per micro-batch);
 3. answers the requests -- new ones plus those held back earlier -- whose
-   request time lies before the watermark, with the batch as-of join over
-   the logged writes, and holds back the rest in ``<out>/pending``.
+   request time lies before the watermark, and holds back the rest in
+   ``<out>/pending``. The as-of join reads the stored events of only the
+   hours those requests fall in, and carries older state in from the
+   summaries, so its cost follows the requests and the number of
+   (key, hour) pairs, not the length of the write history.
 
 Every output lands in the micro-batch's own folder in overwrite mode, and a
 micro-batch reads only what earlier micro-batches committed, so a replay
@@ -24,11 +29,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.operators.models import decode_snapshots
-from shopstream.operators.scoring import score_requests_asof
-from shopstream.sources.tables import PREDICTION_SCHEMA, SNAPSHOT_SCHEMA
+from shopstream.functions.timeutil import MICROS_PER_HOUR, bucket_index
+from shopstream.operators.asof import bucket_summaries, bucketed_right
+from shopstream.operators.models import decode_snapshots, state_events
+from shopstream.operators.scoring import answer_checked_requests, check_prediction_inputs, write_order
+from shopstream.sources.tables import PREDICTION_SCHEMA
 from shopstream.streaming.common import batch_dir, read_batches, start_foreach
 
+STATE_STRUCT = ("struct<exists:boolean,as_of_write_id:bigint,weights:array<double>,intercept:double,"
+                "update_count:bigint,last_batch_size:bigint,last_accuracy:double,stream_id:string,"
+                "batch_id:bigint>")
+ORDER_STRUCT = "struct<t:timestamp,k:int,i:bigint>"
+EVENT_SCHEMA = f"model_key string, _o {ORDER_STRUCT}, _v {STATE_STRUCT}, _b bigint, epoch bigint"
+SUMMARY_SCHEMA = f"model_key string, _b bigint, _o {ORDER_STRUCT}, _v {STATE_STRUCT}, epoch bigint"
+
 ANSWER_SCHEMA = ("request_id bigint, model_key string, clicks_in_session bigint, time_on_page bigint, "
                  "input_valid boolean, model_ready boolean, purchase_probability double, "
                  "as_of_write_id bigint, requested_at timestamp")
@@ -51,14 +65,34 @@ WRITE_STRUCT = "struct<write_id:bigint,written_at:timestamp,model_key:string,op:
 
 def _answer(spark: SparkSession, out_root: str, batch_id: int, requests: DataFrame,
             cutoff) -> None:
-    writes = read_batches(spark, f"{out_root}/writes", SNAPSHOT_SCHEMA)
     ready = requests if cutoff is None else requests.where(F.col("requested_at") < F.lit(cutoff))
-    answers = score_requests_asof(ready, decode_snapshots(writes))
-    answers.write.mode("overwrite").parquet(batch_dir(f"{out_root}/answers", batch_id))
+    checked = check_prediction_inputs(ready).persist()
+    try:
+        hours = [r[0] for r in checked.select(bucket_index(F.col("requested_at"), MICROS_PER_HOUR))
+                 .distinct().collect()]  # one value per hour the requests span
+        events = read_batches(spark, f"{out_root}/writes", EVENT_SCHEMA).where(F.col("_b").isin(hours))
+        summaries = read_batches(spark, f"{out_root}/summaries", SUMMARY_SCHEMA)
+        answers = answer_checked_requests(checked, events.select("model_key", "_b", "_o", "_v"),
+                                          summaries=summaries, events_bucketed=True)
+        answers.write.mode("overwrite").parquet(batch_dir(f"{out_root}/answers", batch_id))
+    finally:
+        checked.unpersist()
     held = requests.limit(0) if cutoff is None else requests.where(F.col("requested_at") >= F.lit(cutoff))
     held.write.mode("overwrite").parquet(batch_dir(f"{out_root}/pending", batch_id))
 
 
+def _log_writes(spark: SparkSession, out_root: str, batch_id: int, writes: DataFrame) -> None:
+    events = bucketed_right(state_events(decode_snapshots(writes)), ["model_key"], "written_at",
+                            write_order(), F.col("state"))
+    events = events.persist()
+    try:
+        events.write.mode("overwrite").partitionBy("_b").parquet(f"{out_root}/writes/epoch={batch_id}")
+        bucket_summaries(events, ["model_key"]).write.mode("overwrite") \
+            .parquet(f"{out_root}/summaries/epoch={batch_id}")
+    finally:
+        events.unpersist()
+
+
 def _watermark(spark: SparkSession, out_root: str, batch_id: int):
     if batch_id == 0:
         return None
@@ -76,7 +110,7 @@ def start_score_requests(requests: DataFrame, writes: DataFrame, out_root: str,
         batch = batch.persist()
         try:
             new_writes = batch.where(F.col("kind") == "write").select("write.*")
-            new_writes.write.mode("overwrite").parquet(batch_dir(f"{out_root}/writes", batch_id))
+            _log_writes(spark, out_root, batch_id, new_writes)
             previous = _watermark(spark, out_root, batch_id)
             seen = new_writes.agg(F.max("written_at")).first()[0]
             mark = max([t for t in (previous, seen) if t is not None], default=None)
