@@ -31,14 +31,31 @@ class Model:
     last_batch_size: int | None = None
     last_accuracy: float | None = None
     feature_names: tuple[str, ...] = field(default_factory=lambda: tuple(FEATURE_NAMES))
+    # Fixed divisors the features are scaled by before training and scoring
+    # (None: raw values). Weights are in the scaled units.
+    feature_divisors: tuple[float, ...] | None = None
 
     def with_(self, **changes) -> "Model":
         return replace(self, **changes)
 
+    def divisors(self) -> tuple[float, ...]:
+        return self.feature_divisors or tuple(1.0 for _ in self.weights)
+
+    def raw_weights(self) -> tuple[float, ...]:
+        """Weights for unscaled feature values."""
+        return tuple(w / d for w, d in zip(self.weights, self.divisors()))
+
+
+def scaled_features(names: Sequence[str], divisors: Sequence[float] | None) -> list[Column]:
+    """Feature columns as doubles, divided by their fixed divisors."""
+    divisors = divisors or [1.0] * len(names)
+    return [F.col(c).cast("double") if d == 1.0 else F.col(c).cast("double") / F.lit(float(d))
+            for c, d in zip(names, divisors)]
+
 
 def probability(model: Model, features: Sequence[str] | None = None) -> Column:
     names = features or model.feature_names
-    return sigmoid(margin([F.col(c) for c in names], model.weights, model.intercept))
+    return sigmoid(margin(scaled_features(names, model.feature_divisors), model.weights, model.intercept))
 
 
 def gradient_aggregates(model: Model, label: str = "label", where: Column | None = None,
@@ -50,8 +67,8 @@ def gradient_aggregates(model: Model, label: str = "label", where: Column | None
     """
     err = probability(model) - F.col(label).cast("double")
     keep = F.lit(True) if where is None else where
-    cols = [F.avg(F.when(keep, err * F.col(c).cast("double"))).alias(f"{prefix}{c}")
-            for c in model.feature_names]
+    xs = scaled_features(model.feature_names, model.feature_divisors)
+    cols = [F.avg(F.when(keep, err * x)).alias(f"{prefix}{c}") for c, x in zip(model.feature_names, xs)]
     cols.append(F.avg(F.when(keep, err)).alias(f"{prefix}intercept"))
     cols.append(F.count_if(keep).alias("n_rows"))
     return cols
@@ -84,7 +101,8 @@ def sgd_step(features: DataFrame, model: Model, lr: float = LEARNING_RATE,
 
 
 def newton_fit(features: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES,
-               label: str = "label", max_iter: int = 100, tol: float = 1e-10) -> tuple[np.ndarray, int]:
+               label: str = "label", max_iter: int = 100, tol: float = 1e-10,
+               divisors: Sequence[float] | None = None) -> tuple[np.ndarray, int]:
     """Unpenalized maximum-likelihood logistic regression by Newton's method.
 
     Each iteration is one Spark aggregate computing the log-likelihood, its
@@ -96,7 +114,7 @@ def newton_fit(features: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES
     """
     names = list(feature_names)
     k = len(names) + 1
-    xs = [F.col(c).cast("double") for c in names] + [F.lit(1.0)]
+    xs = scaled_features(names, divisors) + [F.lit(1.0)]
     y = F.col(label).cast("double")
     data = features.select(*[x.alias(f"_x{i}") for i, x in enumerate(xs)], y.alias("_y"))
     xcols = [F.col(f"_x{i}") for i in range(k)]
@@ -139,12 +157,14 @@ def newton_fit(features: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES
 
 
 def fit_initial(features: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES,
-                last_batch_size: int | None = None, max_iter: int = 100) -> Model:
+                last_batch_size: int | None = None, max_iter: int = 100,
+                divisors: Sequence[float] | None = None) -> Model:
     """The cold-start model: a full unpenalized fit, ``update_count = 1``."""
-    beta, _ = newton_fit(features, feature_names, max_iter=max_iter)
+    beta, _ = newton_fit(features, feature_names, max_iter=max_iter, divisors=divisors)
     return Model(weights=tuple(float(b) for b in beta[:-1]), intercept=float(beta[-1]),
                  update_count=1, last_batch_size=last_batch_size,
-                 feature_names=tuple(feature_names))
+                 feature_names=tuple(feature_names),
+                 feature_divisors=None if divisors is None else tuple(float(d) for d in divisors))
 
 
 def _sql_double(x: float) -> str:

@@ -30,7 +30,7 @@ def score_with_model(features: DataFrame, model: Model | None) -> DataFrame:
         ready, prob = F.lit(False), F.lit(0.0)
     else:
         ready = F.lit(True)
-        prob = sigmoid(margin([clicks, time], model.weights[:2], model.intercept))
+        prob = sigmoid(margin([clicks, time], model.raw_weights()[:2], model.intercept))
     return features.withColumn("input_valid", input_valid(clicks, time)) \
         .withColumn("model_ready", ready).withColumn("purchase_probability", prob)
 

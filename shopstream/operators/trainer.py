@@ -34,13 +34,14 @@ from pyspark.sql import functions as F
 
 from shopstream.operators.features import FEATURE_NAMES, WINDOW, batch_log, session_features
 from shopstream.operators.learning import (L2_PENALTY, LEARNING_RATE, Model, fit_initial,
-                                           sgd_fold_expr)
+                                           scaled_features, sgd_fold_expr)
 from shopstream.operators.sample import SAMPLE_CAP, feature_sample_key, sample_per_group
 from shopstream.operators.separation import finite_fit_groups
 
 MODEL_TABLE_SCHEMA = (
     "model_id string, version bigint, stream_id string, batch_id bigint, is_reset boolean, "
-    "feature_names array<string>, weights array<double>, intercept double, update_count bigint, "
+    "feature_names array<string>, feature_divisors array<double>, weights array<double>, "
+    "intercept double, update_count bigint, "
     "last_batch_size bigint, last_accuracy double, accuracy_rows bigint, written_at timestamp")
 
 
@@ -71,7 +72,9 @@ class ModelTable:
         return Model(weights=tuple(row["weights"]), intercept=row["intercept"],
                      update_count=row["update_count"], last_batch_size=row["last_batch_size"],
                      last_accuracy=row["last_accuracy"],
-                     feature_names=tuple(row["feature_names"])), row["version"]
+                     feature_names=tuple(row["feature_names"]),
+                     feature_divisors=(None if row["feature_divisors"] is None
+                                       else tuple(row["feature_divisors"]))), row["version"]
 
     def recorded_batches(self, stream_id: str) -> set[int]:
         rows = (self.read().where((F.col("stream_id") == stream_id) & ~F.col("is_reset"))
@@ -86,6 +89,7 @@ class ModelTable:
             is_reset = model is None
             rows.append((self.model_id, version, stream_id, batch_id, is_reset,
                          None if is_reset else list(model.feature_names),
+                         None if is_reset or model.feature_divisors is None else list(model.feature_divisors),
                          None if is_reset else [float(w) for w in model.weights],
                          None if is_reset else float(model.intercept),
                          None if is_reset else int(model.update_count),
@@ -105,8 +109,10 @@ class ModelTable:
         versions = self.read().select(
             F.col("version").alias("write_id"), "written_at", F.col("model_id").alias("model_key"),
             F.when(F.col("is_reset"), F.lit("delete")).otherwise(F.lit("set")).alias("op"),
-            "weights", "intercept", "update_count", "last_batch_size", "last_accuracy",
-            "stream_id", "batch_id")
+            # the serving side scores raw feature values: undo the divisors
+            F.when(F.col("feature_divisors").isNull(), F.col("weights"))
+            .otherwise(F.zip_with("weights", "feature_divisors", lambda w, d: w / d)).alias("weights"),
+            "intercept", "update_count", "last_batch_size", "last_accuracy", "stream_id", "batch_id")
         return versions.select("write_id", "written_at", "model_key", "op",
                                F.when(F.col("op") == "set", encode_snapshot(versions)).alias("blob"))
 
@@ -123,6 +129,9 @@ class TrainerSettings:
     sample_cap: int | None = SAMPLE_CAP
     window: str = WINDOW
     feature_names: Sequence[str] = field(default_factory=lambda: list(FEATURE_NAMES))
+    # Fixed divisors for the features (e.g. 86400 for a day-long span), stored
+    # with every version; None trains on raw values.
+    feature_divisors: Sequence[float] | None = None
     cold_start_max_iter: int = 100
 
 
@@ -158,8 +167,9 @@ def _batch_inputs(events: DataFrame, train_ids: list[int], settings: TrainerSett
     key = feature_sample_key(F.col("batch_id"))
     sampled = (stored if settings.sample_cap is None
                else sample_per_group(stored, ["batch_id"], key, settings.sample_cap))
+    xs = scaled_features(names, settings.feature_divisors)
     row = F.struct(key.alias("k"), F.col("session_id").alias("s"),
-                   *[F.col(c).cast("double").alias(f"x{j}") for j, c in enumerate(names)],
+                   *[x.alias(f"x{j}") for j, x in enumerate(xs)],
                    F.col("label").cast("double").alias("y"))
     per_batch = (sampled.groupBy("batch_id")
                  .agg(F.array_sort(F.collect_list(row)).alias("rows")))
@@ -185,7 +195,8 @@ def _fold_chunk(spark: SparkSession, model: Model, samples: DataFrame, chunk: li
 
 
 def _chunk_accuracy(spark: SparkSession, feats: DataFrame, before: list[tuple[int, Model]],
-                    names: Sequence[str]) -> dict[int, tuple[int, float | None]]:
+                    names: Sequence[str], divisors: Sequence[float] | None = None
+                    ) -> dict[int, tuple[int, float | None]]:
     """Rows and accuracy of each batch's pre-step model on all its feature
     rows. The models table has one row per batch of the chunk, so it is
     broadcast; the features are read only for the chunk's batches."""
@@ -195,8 +206,8 @@ def _chunk_accuracy(spark: SparkSession, feats: DataFrame, before: list[tuple[in
         "batch_id bigint, _w array<double>, _b double")
     ids = [b for b, _ in before]
     z = F.col("_b")
-    for j, c in enumerate(names[:k]):
-        z = z + F.get(F.col("_w"), j) * F.col(c).cast("double")
+    for j, x in enumerate(scaled_features(names[:k], divisors)):
+        z = z + F.get(F.col("_w"), j) * x
     from shopstream.functions.math import sigmoid
     correct = ((sigmoid(z) >= 0.5).cast("int") == F.col("label")).cast("double")
     rows = (feats.where(F.col("batch_id").isin(ids)).join(F.broadcast(models), "batch_id")
@@ -235,6 +246,8 @@ def train_batches(events: DataFrame, table: ModelTable, start: Model | None = No
         done = table.recorded_batches(stream_id)
         resumed, version = table.current_model()
         model = resumed if (resumed is not None or version > 0) else start
+        if model is not None and settings.feature_divisors is not None and model.feature_divisors is None:
+            model = model.with_(feature_divisors=tuple(float(d) for d in settings.feature_divisors))
         todo = [b for b in train_ids if b not in done]
         if not todo:
             return []
@@ -253,7 +266,8 @@ def train_batches(events: DataFrame, table: ModelTable, start: Model | None = No
                     results.append(BatchResult(b, None, False, 0, None))
                     continue
                 batch_feats = feats.where(F.col("batch_id") == b)
-                model = fit_initial(batch_feats, names, log[b]["n_events"], settings.cold_start_max_iter)
+                model = fit_initial(batch_feats, names, log[b]["n_events"], settings.cold_start_max_iter,
+                                    settings.feature_divisors)
                 version += 1
                 table.append_many([(version, model, stream_id, b, batch_feats.count())])
                 results.append(BatchResult(b, model, True, 0, None))
@@ -262,7 +276,7 @@ def train_batches(events: DataFrame, table: ModelTable, start: Model | None = No
             chunk, todo = todo[:chunk_size], todo[chunk_size:]
             after = _fold_chunk(spark, model, samples, chunk, settings)
             before = list(zip(chunk, [model] + after[:-1]))
-            quality = _chunk_accuracy(spark, feats, before, names)
+            quality = _chunk_accuracy(spark, feats, before, names, model.feature_divisors)
             rows = []
             for b, m in zip(chunk, after):
                 n_rows, acc = quality[b]

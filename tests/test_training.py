@@ -146,3 +146,31 @@ def test_replay_from_cold_start(spark, sf001):
     for b, w, intercept, uc in expected:
         assert B.close(got[b]["w_clicks"], w[0], 1e-6) and B.close(got[b]["w_time"], w[1], 1e-6)
         assert B.close(got[b]["intercept"], intercept, 1e-6) and got[b]["update_count"] == uc
+
+
+def test_divisors_change_units_only(spark, sf0001):
+    """Training on features divided by fixed divisors, then undoing the
+    divisors, equals training on raw values when the divisors are 1."""
+    from shopstream.operators.trainer import ModelTable, TrainerSettings, history, train_batches
+    from shopstream.plans.topic import topic_with_batches
+    from shopstream.session import new_run_dir
+
+    events = topic_with_batches(spark, sf0001)
+    run = new_run_dir(spark, "divisors")
+    plain = ModelTable(spark, f"{run}/plain")
+    ones = ModelTable(spark, f"{run}/ones")
+    scaled = ModelTable(spark, f"{run}/scaled")
+    train_batches(events, plain, TR.ZERO_MODEL, "s", work_dir=f"{run}/w1")
+    train_batches(events, ones, TR.ZERO_MODEL, "s", TrainerSettings(feature_divisors=[1.0, 1.0]), f"{run}/w2")
+    train_batches(events, scaled, TR.ZERO_MODEL, "s", TrainerSettings(feature_divisors=[1.0, 60.0]), f"{run}/w3")
+    a = {r["batch_id"]: r for r in history(plain).collect()}
+    b = {r["batch_id"]: r for r in history(ones).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k]["w_time"] == b[k]["w_time"] and a[k]["intercept"] == b[k]["intercept"]
+    model, _ = scaled.current_model()
+    assert model.feature_divisors == (1.0, 60.0)
+    from shopstream.operators.models import decode_snapshots, latest_state
+
+    served = latest_state(decode_snapshots(scaled.as_snapshot_log())).first()
+    assert abs(served["weights"][1] - model.weights[1] / 60.0) < 1e-15
