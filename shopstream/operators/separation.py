@@ -6,19 +6,20 @@ offset ``c`` with ``u.x >= c`` for every positive row, ``u.x <= c`` for every
 negative row and some row off the line (Albert and Anderson, 1984).
 
 Only the convex hulls of the two label classes matter, so the test runs in
-three distributed steps:
-
-1. distinct (group, label, x1, x2) points -- a partial aggregate;
-2. per input partition, the hull vertices of each (group, label) -- a
-   ``mapInPandas`` that shrinks every partition to a few dozen points;
-3. per group, the hulls of the partial hulls and the separation test on
-   them -- an ``applyInPandas`` whose input is bounded by hull sizes, not
-   by the number of rows.
+two distributed steps:
+
+1. per (group, label, x1) only the smallest and largest x2 are kept -- a
+   partial aggregate on the executors. A hull vertex is never strictly
+   between two points of its own column, so no vertex is lost, and each
+   group shrinks to at most two points per distinct x1 value;
+2. per group, the hulls of both labels and the separation test on them --
+   an ``applyInPandas`` whose input is bounded by the distinct x1 values,
+   not by the number of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -82,23 +83,11 @@ def finite_fit_groups(features: DataFrame, group_col: str,
                       label: str = "label") -> DataFrame:
     """Per group: ``both_labels`` and ``finite_fit`` (no weak separation)."""
     x1, x2 = feature_names
-    points = (features.select(F.col(group_col).alias("g"), F.col(label).cast("int").alias("y"),
-                              F.col(x1).cast("double").alias("x1"), F.col(x2).cast("double").alias("x2"))
-              .distinct())
-    schema = "g bigint, y int, x1 double, x2 double"
-
-    def partial_hulls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Fold each Arrow batch into the running hulls, so memory stays at
-        # one batch plus the hull vertices seen so far.
-        running: dict = {}
-        for pdf in batches:
-            for (g, y), grp in pdf.groupby(["g", "y"], sort=False):
-                pts = grp[["x1", "x2"]].to_numpy()
-                if (g, y) in running:
-                    pts = np.vstack([running[(g, y)], pts])
-                running[(g, y)] = _hull(pts)
-        for (g, y), h in running.items():
-            yield pd.DataFrame({"g": g, "y": y, "x1": h[:, 0], "x2": h[:, 1]})
+    extremes = (features
+                .groupBy(F.col(group_col).alias("g"), F.col(label).cast("int").alias("y"),
+                         F.col(x1).cast("double").alias("x1"))
+                .agg(F.min(F.col(x2).cast("double")).alias("lo"), F.max(F.col(x2).cast("double")).alias("hi"))
+                .select("g", "y", "x1", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("x2")))
 
     def decide(pdf: pd.DataFrame) -> pd.DataFrame:
         pos = pdf.loc[pdf.y == 1, ["x1", "x2"]].to_numpy()
@@ -107,6 +96,5 @@ def finite_fit_groups(features: DataFrame, group_col: str,
         finite = both and not weakly_separable(pos, neg)
         return pd.DataFrame({"g": [pdf.g.iloc[0]], "both_labels": [both], "finite_fit": [finite]})
 
-    hulls = points.mapInPandas(partial_hulls, schema)
-    return (hulls.groupBy("g").applyInPandas(decide, "g bigint, both_labels boolean, finite_fit boolean")
+    return (extremes.groupBy("g").applyInPandas(decide, "g bigint, both_labels boolean, finite_fit boolean")
             .withColumnRenamed("g", group_col))
