@@ -71,7 +71,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str],
     order_type = lb.schema["_o"].dataType
 
     # 2. last right value per (key, bucket), carried forward over buckets.
-    per_bucket = (bucket_summaries(rb, by) if summaries is None else summaries) \
+    per_bucket = (rb if summaries is None else summaries) \
         .groupBy(*by, "_b").agg(F.max_by("_v", "_o").alias("_v"))
     marks = lb.select(*by, "_b").distinct()
     carry_w = (Window.partitionBy(*by).orderBy("_b", "_t")
