@@ -169,9 +169,11 @@ def probe_grid(decoded: DataFrame) -> DataFrame:
     session. The seven probes are generated per row (no join)."""
     probes = F.array(*[F.struct(F.lit(c).alias("clicks"), F.lit(t).alias("time_on_page"))
                        for c, t in PROBE_POINTS])
-    versions = decoded.where(F.col("well_formed") & (F.size("weights") >= 2))
-    exploded = versions.select("write_id", "model_key", "written_at", "weights", "intercept",
-                               F.inline(probes))
+    # Rows that are not usable versions get no probes (inline of null emits
+    # nothing), which avoids a filter that would be pushed into the parsing.
+    usable = F.col("well_formed") & (F.size("weights") >= 2)
+    exploded = decoded.select("write_id", "model_key", "written_at", "weights", "intercept",
+                              F.inline(F.when(usable, probes)))
     z = margin_from_array([F.col("clicks"), F.col("time_on_page")], F.col("weights"), F.col("intercept"))
     return exploded.select("write_id", "model_key", "written_at", "clicks", "time_on_page",
                            sigmoid(z).alias("purchase_probability"))

@@ -149,3 +149,18 @@ def test_probability_extremes(spark):
     df = spark.createDataFrame([(float("inf"),), (float("-inf"),), (float("nan"),), (-740.0,), (1000.0,)], "z double")
     got = [r[0] for r in df.select(sigmoid(F.col("z"))).collect()]
     assert got[0] == 1.0 and got[1] == 0.0 and math.isnan(got[2]) and 0 < got[3] < 1e-300 and got[4] == 1.0
+
+
+def test_probe_grid_history(spark, case):
+    folder, decoded = case
+    probes = [(1, 2), (3, 4), (5, 6), (7, 8), (10, 12), (15, 16), (20, 22)]
+    expected = {}
+    for d in decoded:
+        if d["well_formed"] and len(d["weights"]) >= 2:
+            for c, t in probes:
+                z = d["intercept"] + d["weights"][0] * c + d["weights"][1] * t
+                expected[(d["write_id"], c, t)] = R.sigmoid(z)
+    got = {(r["write_id"], r["clicks"], r["time_on_page"]): r["purchase_probability"]
+           for r in M.probe_history(spark, folder).collect()}
+    assert got.keys() == expected.keys()
+    assert all(close(got[k], v) for k, v in expected.items())
