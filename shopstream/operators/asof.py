@@ -98,10 +98,13 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str],
 
 def previous_in_key(df: DataFrame, by: Sequence[str], time_col: str, tiebreak_col: str,
                     value: Column, value_name: str = "previous",
-                    bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+                    bucket_micros: int = MICROS_PER_HOUR, counts: Column | None = None) -> DataFrame:
     """``df`` plus the ``value`` of the previous row of the same key in
-    (time, tiebreak) order -- a lag that stays balanced for hot keys."""
+    (time, tiebreak) order -- a lag that stays balanced for hot keys.
+    With ``counts``, only rows where it is true can be a previous row."""
     left_order = F.struct(F.col(time_col).alias("t"), F.col(tiebreak_col).alias("i"), F.lit(0).alias("k"))
     right_order = F.struct(F.col(time_col).alias("t"), F.col(tiebreak_col).alias("i"), F.lit(1).alias("k"))
+    if counts is not None:
+        right_order, value = F.when(counts, right_order), F.when(counts, value)
     return asof_join(df, df, by, time_col, time_col, left_order, right_order, value,
                      value_name, bucket_micros)

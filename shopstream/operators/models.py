@@ -89,8 +89,11 @@ def encode_snapshot(decoded: DataFrame) -> Column:
 
 
 def encode_snapshots(decoded: DataFrame) -> DataFrame:
-    return (decoded.where(F.col("well_formed"))
-            .select("write_id", "model_key", encode_snapshot(decoded).alias("blob_out")))
+    # Explode of null emits no row: malformed writes and deletes drop out
+    # without a filter that would be pushed into the blob parsing.
+    return decoded.select("write_id", "model_key",
+                          F.explode(F.when(F.col("well_formed"), F.array(encode_snapshot(decoded))))
+                          .alias("blob_out"))
 
 
 def is_state_change(decoded: DataFrame) -> Column:
@@ -184,12 +187,14 @@ def weight_deltas(decoded: DataFrame, bucket_micros: int | None = None) -> DataF
     sets skipped): first-weight, second-weight and intercept differences."""
     from shopstream.operators.asof import previous_in_key
 
-    versions = decoded.where(F.col("well_formed")).select(
-        "model_key", "write_id", "written_at", "weights", "intercept")
+    # Deletes and malformed sets stay as rows that cannot be a predecessor;
+    # dropping them with a filter would push it into the blob parsing.
+    versions = decoded.select("model_key", "write_id", "written_at", "weights", "intercept", "well_formed")
     prev = F.struct(F.col("weights").alias("weights"), F.col("intercept").alias("intercept"))
     kwargs = {} if bucket_micros is None else {"bucket_micros": bucket_micros}
-    paired = previous_in_key(versions, ["model_key"], "written_at", "write_id", prev, "prev", **kwargs)
-    return (paired.where(F.col("prev").isNotNull())
+    paired = previous_in_key(versions, ["model_key"], "written_at", "write_id", prev, "prev",
+                             counts=F.col("well_formed"), **kwargs)
+    return (paired.where(F.col("well_formed") & F.col("prev").isNotNull())
             .select("model_key", "write_id", "written_at",
                     (F.get(F.col("weights"), 0) - F.get(F.col("prev.weights"), 0)).alias("d_clicks"),
                     (F.get(F.col("weights"), 1) - F.get(F.col("prev.weights"), 1)).alias("d_time"),
