@@ -96,3 +96,24 @@ def rejected_daily(verdicts: DataFrame) -> DataFrame:
             .select(utc_date(F.col("received_at")).alias("day"),
                     F.explode(F.array_distinct("errors")).alias("error"))
             .groupBy("day", "error").agg(F.count(F.lit(1)).alias("n_requests")))
+
+
+def retries_daily(requests: DataFrame, within_seconds: float = 30.0) -> DataFrame:
+    """Per UTC day of receipt: requests, and retries -- requests whose body
+    repeats, byte for byte, the body of the previous request with that body
+    received at most ``within_seconds`` earlier (clients resend after a
+    timeout under a new request id). Null bodies are never retries.
+
+    The previous request with the same body comes from the hour-bucketed
+    lag, so a body sent very often (an empty object, say) is spread over
+    many tasks instead of one.
+    """
+    from shopstream.functions.timeutil import utc_date
+    from shopstream.operators.asof import previous_in_key
+
+    keyed = requests.select("request_id", "received_at", F.sha2(F.col("body"), 256).alias("_body"))
+    paired = previous_in_key(keyed, ["_body"], "received_at", "request_id", F.col("received_at"), "_prev")
+    gap = (F.unix_micros("received_at") - F.unix_micros("_prev")) / F.lit(1_000_000)
+    retry = F.col("_body").isNotNull() & F.col("_prev").isNotNull() & (gap <= within_seconds)
+    return (paired.groupBy(utc_date(F.col("received_at")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_requests"), F.count_if(retry).alias("n_retries")))

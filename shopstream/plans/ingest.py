@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.operators.validate import rejected_daily, validate_requests
+from shopstream.operators.validate import rejected_daily, retries_daily, validate_requests
 from shopstream.sources.sinks import publish_events, write_quarantine
 from shopstream.sources.tables import read_table
 from shopstream.session import new_run_dir
@@ -29,6 +29,11 @@ def ingest_rejections_daily(spark: SparkSession, folder: str) -> DataFrame:
     return rejected_daily(validate_requests(read_table(spark, folder, "ingest_requests")))
 
 
+def ingest_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and client retries (same body within 30 s) per UTC day."""
+    return retries_daily(read_table(spark, folder, "ingest_requests"))
+
+
 def run_ingest(spark: SparkSession, folder: str, out_dir: str | None = None,
                require_amount: bool = False) -> DataFrame:
     """The ingest job: validate every request once, write rejected requests

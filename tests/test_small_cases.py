@@ -147,3 +147,27 @@ def test_score_examples(spark):
     flags = score_with_model(spark.createDataFrame([(0, 5), (1, -1), (1, 0)], "clicks_in_session bigint, "
                                                    "time_on_page bigint"), model).collect()
     assert [r["input_valid"] for r in flags] == [False, False, True]
+
+
+def test_ingest_retries_against_brute_force(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from shopstream.plans.ingest import ingest_retries
+
+    folder = sf001
+    raw = pq.read_table(f"{folder}/ingest_requests.parquet").to_pandas()
+    raw["us"] = raw["received_at"].astype("int64") // (1_000 if "ns" in str(raw["received_at"].dtype) else 1)
+    raw = raw.sort_values(["us", "request_id"])
+    last, rows = {}, []
+    for r in raw.itertuples():
+        prev = last.get(r.body) if r.body is not None else None
+        rows.append((r.us // 86_400_000_000, prev is not None and (r.us - prev) <= 30_000_000))
+        if r.body is not None:
+            last[r.body] = r.us
+    expected = {}
+    for day, retry in rows:
+        n, k = expected.get(day, (0, 0))
+        expected[day] = (n + 1, k + int(retry))
+    got = {(r["day"].toordinal() - 719163): (r["n_requests"], r["n_retries"])
+           for r in ingest_retries(spark, folder).collect()}
+    assert got == expected
