@@ -16,6 +16,9 @@ from shopstream.functions.math import margin_from_array, sigmoid
 MODEL_FIELDS = ["weights", "intercept", "update_count", "last_batch_size", "last_accuracy",
                 "stream_id", "batch_id"]
 
+# Keys of a snapshot's meta object.
+META_KEYS = ["update_count", "last_batch_size", "last_accuracy", "stream_id", "batch_id"]
+
 # Names of the weights in the model's feature order.
 WEIGHT_NAMES = ["clicks_in_session", "time_on_page"]
 
@@ -34,25 +37,28 @@ def decode_snapshots(writes: DataFrame) -> DataFrame:
     blob = F.col("blob")
     parsed = writes.withColumn(
         "_v", F.when((F.col("op") == "set") & J.starts_as_object(blob), J.parse_json_lenient_numbers(blob)))
+    # read the three top-level keys and the five meta keys once each
+    parsed = J.with_field_kinds(parsed, "_v", ["weights", "intercept", "meta"])
+    parsed = J.with_field_kinds(parsed, "_f_meta", META_KEYS, prefix="_m")
     v = F.col("_v")
-    raw_weights = F.try_variant_get(v, "$.weights", "array<variant>")
+    raw_weights = F.try_variant_get(F.col("_f_weights"), "$", "array<variant>")
     weights_ok = F.coalesce(F.forall(raw_weights, lambda e: J.is_number(e)), F.lit(False))
-    intercept = J.field(v, "intercept")
-    well = v.isNotNull() & weights_ok & J.is_number(intercept)
-    meta = J.field(v, "meta")
+    intercept_ok = F.coalesce(F.regexp_like(F.col("_f_intercept_k"), F.lit(J.NUMBER_KIND_PATTERN)),
+                              F.lit(False))
+    well = v.isNotNull() & weights_ok & intercept_ok
 
     def keep(c: Column) -> Column:
         return F.when(well, c)
 
+    def meta(name: str, target: str) -> Column:
+        return keep(J.typed(F.col(f"_m_{name}"), F.col(f"_m_{name}_k"), target)).alias(name)
+
     return parsed.select(
         "write_id", "written_at", "model_key", "op", well.alias("well_formed"),
         keep(F.transform(raw_weights, lambda e: F.try_variant_get(e, "$", "double"))).alias("weights"),
-        keep(F.try_variant_get(intercept, "$", "double")).alias("intercept"),
-        keep(J.as_integer_token(F.variant_get(meta, "$.update_count", "variant"))).alias("update_count"),
-        keep(J.as_integer_token(F.variant_get(meta, "$.last_batch_size", "variant"))).alias("last_batch_size"),
-        keep(J.as_double(F.variant_get(meta, "$.last_accuracy", "variant"))).alias("last_accuracy"),
-        keep(J.as_string(F.variant_get(meta, "$.stream_id", "variant"))).alias("stream_id"),
-        keep(J.as_integer_token(F.variant_get(meta, "$.batch_id", "variant"))).alias("batch_id"),
+        keep(F.try_variant_get(F.col("_f_intercept"), "$", "double")).alias("intercept"),
+        meta("update_count", "integer"), meta("last_batch_size", "integer"),
+        meta("last_accuracy", "number"), meta("stream_id", "string"), meta("batch_id", "integer"),
     )
 
 
