@@ -47,10 +47,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     before any parsing. A scan over many files already has enough
     partitions and is left alone, so large inputs are never reshuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the scan as it is
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None,
