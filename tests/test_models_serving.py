@@ -164,3 +164,23 @@ def test_probe_grid_history(spark, case):
            for r in M.probe_history(spark, folder).collect()}
     assert got.keys() == expected.keys()
     assert all(close(got[k], v) for k, v in expected.items())
+
+
+def test_score_with_busiest_model(spark, case):
+    folder, decoded = case
+    counts = {}
+    for d in decoded:
+        counts[d["model_key"]] = counts.get(d["model_key"], 0) + 1
+    key = sorted(counts, key=lambda k: (-counts[k], k))[0]
+    state = _state_at(decoded, key)
+    ready = state is not None and state["op"] == "set" and len(state["weights"]) >= 2
+    rows = S.score_with_busiest_model(spark, folder).select(
+        "model_key", "clicks_in_session", "time_on_page", "model_ready", "purchase_probability").collect()
+    assert rows and all(r["model_key"] == key and r["model_ready"] == ready for r in rows)
+    for r in rows[:500]:
+        if ready:
+            z = state["intercept"] + state["weights"][0] * r["clicks_in_session"] \
+                + state["weights"][1] * r["time_on_page"]
+            assert close(r["purchase_probability"], R.sigmoid(z))
+        else:
+            assert r["purchase_probability"] == 0.0
