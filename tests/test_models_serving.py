@@ -184,3 +184,36 @@ def test_score_with_busiest_model(spark, case):
             assert close(r["purchase_probability"], R.sigmoid(z))
         else:
             assert r["purchase_probability"] == 0.0
+
+
+def test_traffic_daily_matches_answers(spark, case):
+    folder, decoded = case
+    reqs = pq.read_table(f"{folder}/prediction_requests.parquet").to_pandas()
+    reqs["t"] = reqs["requested_at"].astype("int64")
+    unit = 1_000 if "ns" in str(reqs["requested_at"].dtype) else 1
+    expected = {}
+    for r in reqs.to_dict("records"):
+        q = R.parse_query(r["query"])
+        state = _state_at(decoded, r["model_key"], r["t"])
+        ready = state is not None and state["op"] == "set" and len(state["weights"]) >= 2
+        day = (r["t"] // unit) // 86_400_000_000
+        n, inv, nomodel, probs = expected.get((day, r["model_key"]), (0, 0, 0, []))
+        n += 1
+        if not q["input_valid"]:
+            inv += 1
+        elif not ready:
+            nomodel += 1
+        else:
+            z = state["intercept"] + state["weights"][0] * q["clicks_in_session"] \
+                + state["weights"][1] * q["time_on_page"]
+            probs = probs + [R.sigmoid(z)]
+        expected[(day, r["model_key"])] = (n, inv, nomodel, probs)
+    got = {(r["day"].toordinal() - 719163, r["model_key"]): r for r in S.prediction_traffic(spark, folder).collect()}
+    assert got.keys() == expected.keys()
+    for k, (n, inv, nomodel, probs) in expected.items():
+        row = got[k]
+        assert (row["n_requests"], row["n_invalid"], row["n_no_model"]) == (n, inv, nomodel)
+        if probs:
+            assert close(row["mean_probability"], sum(probs) / len(probs), 1e-9)
+        else:
+            assert row["mean_probability"] is None
