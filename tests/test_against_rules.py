@@ -84,3 +84,20 @@ def test_query_parsing_matches_rules(spark, request, folder_fixture):
     rows = {r["request_id"]: r.asDict() for r in got}
     bad = _compare(rows, expected, ["clicks_in_session", "time_on_page", "errors", "input_valid"])
     assert not bad, bad[:10]
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_rejections_daily_match_rules(spark, request, folder_fixture):
+    from shopstream.plans.ingest import ingest_rejections_daily
+
+    folder = request.getfixturevalue(folder_fixture)
+    raw = pq.read_table(f"{folder}/ingest_requests.parquet").to_pandas()
+    expected = {}
+    for r in raw.to_dict("records"):
+        verdict = R.validate_body(r["body"], r["content_type"])
+        day = r["received_at"].value // 86_400_000_000_000  # pandas timestamps hold nanoseconds
+        for e in set(verdict["errors"]):
+            expected[(day, e)] = expected.get((day, e), 0) + 1
+    got = {(r["day"].toordinal() - 719163, r["error"]): r["n_requests"]
+           for r in ingest_rejections_daily(spark, folder).collect()}
+    assert got == expected
