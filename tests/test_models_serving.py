@@ -217,3 +217,18 @@ def test_traffic_daily_matches_answers(spark, case):
             assert close(row["mean_probability"], sum(probs) / len(probs), 1e-9)
         else:
             assert row["mean_probability"] is None
+
+
+def test_encoded_text_parses_with_plain_json(spark, case):
+    folder, decoded = case
+    by_id = {d["write_id"]: d for d in decoded}
+    rows = M.encoded_snapshots(spark, folder).collect()
+    assert len(rows) == sum(1 for d in decoded if d["well_formed"])
+    for r in rows:
+        again = R.decode_blob("set", r["blob_out"])
+        original = by_id[r["write_id"]]
+        assert again["well_formed"]
+        for c in ("update_count", "last_batch_size", "stream_id", "batch_id"):
+            assert again[c] == original[c]
+        assert all(close(a, b, 0) for a, b in zip(again["weights"], original["weights"]))
+        assert close(again["intercept"], original["intercept"], 0)
