@@ -27,4 +27,4 @@ def prose(seed: int, n: int) -> str:
     return "".join(out).strip()
 
 
-ODD = [(None, None), (None, "a b c"), (1, ""), (2, "  \n\t "), (3, "one"), (3, "one"), (4, "é ü 　 x")]
+ODD = [(None, None), (None, "a b c"), (1, ""), (2, "  \n\t "), (3, "one"), (3, "one"), (0, "é ü 　 x")]
