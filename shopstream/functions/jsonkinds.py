@@ -22,14 +22,30 @@ MAX_EPOCH_SECONDS = 253402300799
 MAX_TIMESTAMP_SECONDS = 9_223_372_036_854
 
 
+def _whole(text: Column, parse) -> Column:
+    """Parse text that holds one JSON value and nothing else; else null.
+
+    Spark's parsers stop at the end of the first value. The text is therefore
+    parsed as the first element of an array whose second element is a number
+    that the text cannot foresee.
+    """
+    mark = F.xxhash64(text)
+    parts = F.try_variant_get(parse(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))), "$", "array<variant>")
+    return F.when((F.size(parts) == 2) & (F.try_variant_get(F.get(parts, F.lit(1)), "$", "bigint") == mark),
+                  F.get(parts, F.lit(0)))
+
+
 def parse_json_text(text: Column) -> Column:
-    """Parse standard JSON text; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse standard JSON text; null when the text is not one valid JSON value."""
+    return _whole(text, F.try_parse_json)
 
 
 def parse_json_lenient_numbers(text: Column) -> Column:
-    """Parse JSON text that may use the NaN, Infinity and -Infinity tokens."""
-    return F.from_json(text, "variant", {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"})
+    """Parse JSON text that may use the tokens NaN, Infinity and -Infinity, but no others."""
+    parsed = _whole(text, lambda t: F.from_json(t, "variant", {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}))
+    # the parser also knows INF and signs it with a plus; such text may stand in strings only
+    outside_strings = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"', "")
+    return F.when(~F.regexp_like(text, F.lit(r"\+I|INF")) | ~F.regexp_like(outside_strings, F.lit(r"\+I|INF")), parsed)
 
 
 def starts_as_object(text: Column) -> Column:
@@ -92,7 +108,7 @@ def as_integer_token(v: Column) -> Column:
 
 def is_numeric_text(text: Column) -> Column:
     """A decimal number written as text, optionally signed or in exponent form."""
-    return F.regexp_like(F.trim(text), F.lit(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"))
+    return F.regexp_like(F.trim(text), F.lit(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"))
 
 
 def typed(v: Column, k: Column, target: str) -> Column:
@@ -117,6 +133,6 @@ def typed(v: Column, k: Column, target: str) -> Column:
         return (F.when(k == "BIGINT", F.try_variant_get(v, "$", "bigint"))
                 .when(whole_decimal, F.try_variant_get(v, "$", "decimal(38,0)").try_cast("bigint"))
                 .when(k == "DOUBLE", F.when(dbl == F.floor(dbl), dbl.try_cast("bigint")))
-                .when(k == "STRING", F.when(F.regexp_like(text, F.lit(r"^-?[0-9]+$")),
+                .when(k == "STRING", F.when(F.regexp_like(text, F.lit(r"\A-?[0-9]+\z")),
                                             text.try_cast("bigint"))))
     raise ValueError(target)

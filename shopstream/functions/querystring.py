@@ -32,4 +32,4 @@ def last_param(pairs: Column, name: str) -> Column:
 
 def parse_signed_long(text: Column) -> Column:
     """An optional '-' then ASCII digits only, within 64 bits; else null."""
-    return F.when(F.regexp_like(text, F.lit(r"^-?[0-9]+$")), text.try_cast("bigint"))
+    return F.when(F.regexp_like(text, F.lit(r"\A-?[0-9]+\z")), text.try_cast("bigint"))

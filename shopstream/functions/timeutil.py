@@ -24,7 +24,7 @@ def epoch_micros(moment: str | datetime) -> int:
 
 def floor_div(x: Column, d: int) -> Column:
     """Integer division rounding toward minus infinity, in exact 64-bit math."""
-    return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("bigint")
+    return F.call_function("div", F.try_subtract(x, F.pmod(x, F.lit(d))), F.lit(d).cast("bigint"))
 
 
 def bucket_index(ts: Column, length_micros: int, origin_micros: int = 0) -> Column:
@@ -33,9 +33,14 @@ def bucket_index(ts: Column, length_micros: int, origin_micros: int = 0) -> Colu
 
 
 def truncate(ts: Column, length_micros: int) -> Column:
-    """Start of the epoch-aligned bucket holding ts."""
+    """Start of the epoch-aligned bucket holding ts; null where no timestamp can hold it."""
     m = F.unix_micros(ts)
-    return F.timestamp_micros(m - F.pmod(m, F.lit(length_micros)))
+    return F.timestamp_micros(F.try_subtract(m, F.pmod(m, F.lit(length_micros))))
+
+
+def later(ts: Column, length_micros: int) -> Column:
+    """The time ``length_micros`` after ts; null where no timestamp can hold it."""
+    return F.timestamp_micros(F.try_add(F.unix_micros(ts), F.lit(length_micros)))
 
 
 def utc_date(ts: Column) -> Column:

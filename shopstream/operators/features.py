@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.timeutil import truncate
+from shopstream.functions.timeutil import later, truncate
 
 WINDOW = "5 minutes"
 WINDOW_SECONDS = 300
@@ -34,14 +34,15 @@ def _window_start(window: str | int) -> Column:
     return truncate(F.col("event_time"), window_micros(window))
 
 
-def _timed_groups(grouped, aggs: list[Column]) -> DataFrame:
-    """Aggregate, then drop the group of events without an event time.
+def _timed_groups(grouped, aggs: list[Column], window: str | int) -> DataFrame:
+    """Aggregate, then drop the group of events without a window (no event
+    time, or one whose window starts before the first timestamp).
 
     The drop is a filter on an aggregate, which Catalyst cannot push below
     the aggregation into the decoding projection; a filter on event_time
     itself would be pushed down and make every record parse its JSON twice.
     """
-    return grouped.agg(*aggs, F.count("event_time").alias("_timed")) \
+    return grouped.agg(*aggs, F.count(_window_start(window)).alias("_timed")) \
         .where(F.col("_timed") > 0).drop("_timed")
 
 
@@ -58,9 +59,9 @@ def session_features(events: DataFrame, window: str | int = WINDOW,
     return (_timed_groups(grouped, [
                 F.count_if(F.col("action") == "click").alias("clicks_in_session"),
                 (F.max(secs) - F.min(secs)).alias("time_on_page"),
-                (F.count_if(F.col("action") == "purchase") > 0).cast("int").alias("label")])
+                (F.count_if(F.col("action") == "purchase") > 0).cast("int").alias("label")], window)
             .select(*keys, "window_start",
-                    F.timestamp_micros(F.unix_micros("window_start") + F.lit(length)).alias("window_end"),
+                    later(F.col("window_start"), length).alias("window_end"),
                     "session_id", "clicks_in_session", "time_on_page", "label"))
 
 
@@ -71,9 +72,9 @@ def user_activity_features(events: DataFrame, window: str | int = WINDOW) -> Dat
     length = window_micros(window)
     grouped = events.groupBy(_window_start(window).alias("window_start"), "user_id")
     return (_timed_groups(grouped, [F.count("event_time").alias("event_count"),
-                                    (F.max(secs) - F.min(secs)).alias("_span")])
+                                    (F.max(secs) - F.min(secs)).alias("_span")], window)
             .select("window_start",
-                    F.timestamp_micros(F.unix_micros("window_start") + F.lit(length)).alias("window_end"),
+                    later(F.col("window_start"), length).alias("window_end"),
                     "user_id", "event_count",
                     F.try_divide(F.col("_span").cast("double"), F.col("event_count") - 1)
                     .alias("mean_gap_seconds")))

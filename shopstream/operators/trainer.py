@@ -24,6 +24,7 @@ exactly once.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -37,6 +38,7 @@ from shopstream.operators.learning import (L2_PENALTY, LEARNING_RATE, Model, fit
                                            scaled_features, sgd_fold_expr)
 from shopstream.operators.sample import SAMPLE_CAP, feature_sample_key, sample_per_group
 from shopstream.operators.separation import finite_fit_groups
+from shopstream.sources.tables import read_if_present
 
 MODEL_TABLE_SCHEMA = (
     "model_id string, version bigint, stream_id string, batch_id bigint, is_reset boolean, "
@@ -52,11 +54,7 @@ class ModelTable:
         self.spark, self.path, self.model_id = spark, path.rstrip("/"), model_id
 
     def read(self) -> DataFrame:
-        try:
-            df = self.spark.read.schema(MODEL_TABLE_SCHEMA).parquet(self.path)
-        except Exception:  # the table does not exist yet
-            return self.spark.createDataFrame([], MODEL_TABLE_SCHEMA)
-        return df.where(F.col("model_id") == self.model_id)
+        return read_if_present(self.spark, self.path, MODEL_TABLE_SCHEMA).where(F.col("model_id") == self.model_id)
 
     def latest(self):
         """The newest row (a reset row included), or None."""
@@ -83,10 +81,13 @@ class ModelTable:
 
     def append_many(self, versions: list[tuple[int, Model | None, str | None, int | None, int | None]]) -> None:
         """Write versions ``(version, model, stream_id, batch_id, accuracy_rows)``
-        as a single file, so a reader sees all of them or none."""
+        as a single file, so a reader sees all of them or none. A model with
+        a number that is not finite is an error: it could never recover."""
         rows = []
         for version, model, stream_id, batch_id, accuracy_rows in versions:
             is_reset = model is None
+            if not is_reset and not all(map(math.isfinite, (*model.weights, model.intercept))):
+                raise ArithmeticError(f"the model of batch {batch_id} is not finite")
             rows.append((self.model_id, version, stream_id, batch_id, is_reset,
                          None if is_reset else list(model.feature_names),
                          None if is_reset or model.feature_divisors is None else list(model.feature_divisors),

@@ -56,6 +56,7 @@ def validate_requests(requests: DataFrame, require_amount: bool = False) -> Data
                      F.try_variant_get(fv("amount"), "$", "double"))
               .when((amount_kind == "STRING") & J.is_numeric_text(amount_text),
                     F.trim(amount_text).try_cast("double")))
+    amount = F.when(F.abs(amount) < F.lit(float("inf")), amount)  # JSON has no way to publish others
     amount_ok = fv("amount").isNull() | (amount_kind == "VOID") | amount.isNotNull()
     if require_amount:
         amount_ok = amount_ok & ~((action == "purchase") & amount.isNull())

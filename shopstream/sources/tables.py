@@ -8,6 +8,7 @@ Catalyst prunes the rest.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,27 +33,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One log as a static DataFrame from ``<folder>/<name>.parquet``."""
-    prepare(spark)
-    return spread_small_scan(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name)))
+def read_table(spark: SparkSession, folder: str, name: str, spread: int | None = None) -> DataFrame:
+    """One log as a static DataFrame from ``<folder>/<name>.parquet``.
 
+    A log that is one large file with a single row group is read by one task;
+    ``spread`` deals its raw rows over that many partitions before any parsing.
+    """
+    prepare(spark)
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    return rows.repartition(spread) if spread else rows
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
 
-    A log delivered as one large file with a single row group is read by a
-    single task, and JSON parsing then runs on one core. In that case the
-    raw rows are dealt round-robin over ``defaultParallelism`` partitions
-    before any parsing. A scan over many files already has enough
-    partitions and is left alone, so large inputs are never reshuffled.
-    """
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, empty if its folder does not exist yet. Every other
+    error is raised: a table that can't be read is not an empty one."""
     try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect): leave the scan as it is
-        return df
-    return df.repartition(cores) if partitions < cores else df
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None,

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shopstream.sources.tables import read_if_present
+
 
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
     """Apply a trigger given as keyword arguments, e.g. ``{"availableNow": True}``
@@ -22,10 +24,7 @@ def batch_dir(root: str, batch_id: int) -> str:
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All micro-batch folders under ``root`` (empty when nothing is written)."""
-    try:
-        df = spark.read.schema(schema).parquet(root)
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema)
+    df = read_if_present(spark, root, schema)
     return df.drop("batch") if "batch" in df.columns else df
 
 

@@ -11,7 +11,9 @@ needs a new stream id, since its micro-batch ids restart at 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,10 +52,13 @@ def start_training(records: DataFrame, table: ModelTable, stream_id: str, checkp
 
 
 STAGED_COLUMNS = ["batch_id", "event_time", "session_id", "action", "partition", "broker_time"]
+STAGED_SCHEMA = ("event_time timestamp, session_id string, action string, partition int, "
+                 "broker_time timestamp, late boolean, batch_id bigint, epoch bigint")
 
 
 def start_hourly_training(records: DataFrame, table: ModelTable, stream_id: str, checkpoint: str,
-                          work_root: str, origin_micros: int, length_micros: int = MICROS_PER_HOUR,
+                          work_root: str, origin_micros: int, partitions: Sequence[int],
+                          length_micros: int = MICROS_PER_HOUR,
                           start: Model | None = None, settings: TrainerSettings | None = None,
                           trigger: dict | None = None) -> StreamingQuery:
     """Train on fixed-length batches of broker time (hours by default)
@@ -61,39 +66,54 @@ def start_hourly_training(records: DataFrame, table: ModelTable, stream_id: str,
 
     Each micro-batch stages its decoded events under its own folder,
     partitioned by training batch, and records the newest broker time seen
-    per topic partition. Broker times rise with offsets inside a partition,
-    so every batch ending before the oldest of those per-partition times is
-    complete; those batches are trained, in order, with the table trainer,
-    which skips batches already published for ``stream_id``. The stream
-    position lives in ``checkpoint``; a replayed micro-batch rewrites the same
-    staged folder and publishes nothing twice. :func:`finish_hourly_training`
-    trains the batches still open when a finite replay ends.
+    per topic partition. ``partitions`` lists all partitions of the topic.
+    Broker times rise with offsets inside a partition, so a batch is complete
+    once every listed partition has passed its end; complete batches are
+    trained, in order, with the table trainer, which skips batches already
+    published for ``stream_id``. A partition without new records holds training
+    back, since nothing tells an idle partition from a slow one: a record in it
+    or :func:`finish_hourly_training` lets training go on. Events that still
+    arrive for a closed batch (from a partition that was not listed) are kept
+    apart; :func:`late_events` returns them.
+
+    The stream position lives in ``checkpoint``; a replayed micro-batch rewrites
+    the same staged folder and publishes nothing twice.
     """
+    def closed_before(spark: SparkSession, micro_id: int) -> int | None:
+        """The first batch still open after a micro-batch; None while a partition is missing."""
+        rows = read_batches(spark, f"{work_root}/progress/epoch={micro_id}", "partition int, newest timestamp") \
+            .select("partition", bucket_index(F.col("newest"), length_micros, origin_micros)).collect()
+        reached = dict(map(tuple, rows))
+        return min(reached[p] for p in partitions) if reached.keys() >= set(partitions) else None
 
     def step(batch: DataFrame, micro_id: int) -> None:
         spark = batch.sparkSession
+        before = closed_before(spark, micro_id - 1)
         decoded = with_batch_id(decode_events(batch), "broker_time", origin_micros, length_micros)
-        decoded.select(*STAGED_COLUMNS).write.mode("overwrite").partitionBy("batch_id") \
-            .parquet(f"{work_root}/staged/epoch={micro_id}")
-        newest = decoded.groupBy("partition").agg(F.max("broker_time").alias("newest"))
+        late = F.lit(False) if before is None else F.col("batch_id") < before
+        decoded.select(*STAGED_COLUMNS, late.alias("late")).write.mode("overwrite") \
+            .partitionBy("late", "batch_id").parquet(f"{work_root}/staged/epoch={micro_id}")
+        newest = decoded.select("partition", F.col("broker_time").alias("newest"))
         if micro_id > 0:
-            previous = read_batches(spark, f"{work_root}/progress/epoch={micro_id - 1}",
-                                    "partition int, newest timestamp")
-            newest = newest.unionByName(previous).groupBy("partition").agg(F.max("newest").alias("newest"))
-        newest.coalesce(1).write.mode("overwrite").parquet(f"{work_root}/progress/epoch={micro_id}")
-        closed = (spark.read.parquet(f"{work_root}/progress/epoch={micro_id}")
-                  .agg(bucket_index(F.min("newest"), length_micros, origin_micros)).first()[0])
+            newest = newest.unionByName(read_batches(spark, f"{work_root}/progress/epoch={micro_id - 1}",
+                                                     "partition int, newest timestamp"))
+        newest.groupBy("partition").agg(F.max("newest").alias("newest")).coalesce(1) \
+            .write.mode("overwrite").parquet(f"{work_root}/progress/epoch={micro_id}")
+        closed = closed_before(spark, micro_id)
         if closed is not None:
             _train_closed(spark, table, stream_id, work_root, closed, start, settings, micro_id)
 
     return start_foreach(records, step, checkpoint, trigger)
 
 
+def late_events(spark: SparkSession, work_root: str) -> DataFrame:
+    """Events that arrived for a training batch after it had closed."""
+    return read_batches(spark, f"{work_root}/staged", STAGED_SCHEMA).where("late").drop("late", "epoch")
+
+
 def _train_closed(spark, table: ModelTable, stream_id: str, work_root: str, before: int | None,
                   start: Model | None, settings: TrainerSettings | None, tag) -> None:
-    staged = read_batches(spark, f"{work_root}/staged",
-                          "event_time timestamp, session_id string, action string, partition int, "
-                          "broker_time timestamp, batch_id bigint, epoch bigint")
+    staged = read_batches(spark, f"{work_root}/staged", STAGED_SCHEMA).where("not late").drop("late")
     done = table.recorded_batches(stream_id)
     events = staged if before is None else staged.where(F.col("batch_id") < before)
     if done:
