@@ -168,4 +168,6 @@ def passing(docs: DataFrame, text_column: str = "text", lang_column: str = "lang
     text is shuffled.
     """
     counted = measured(docs, text_column, lang_column)
-    return judge(counted, language_references(counted)).where("kept").select("row.*")
+    judged = judge(counted, language_references(counted))
+    # a filter would be pushed down through every step and repeat its expressions there
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("row"))).alias("row")).select("row.*")
