@@ -263,8 +263,10 @@ def sample_texts(docs: DataFrame, text_column: str = "text", documents: int = SA
 
     Of each text come the surroundings of its first such characters.
     """
-    near = F.regexp_extract(F.col(text_column), r"[^0-9@]{0,80}[0-9@][^\n]{0,120}", 0)
-    rows = docs.select(near.alias("near")).where("near <> ''")
+    text = F.col(text_column)
+    first = F.regexp_instr(text, F.lit("[0-9@]"))
+    near = F.when(first > 0, F.substring(text, F.greatest(first - 80, F.lit(1)), F.lit(200)))
+    rows = docs.select(near.alias("near")).where("near is not null")
     return [row.near for row in rows.orderBy(F.xxhash64("near"), "near").limit(documents).collect()]
 
 
