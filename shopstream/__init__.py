@@ -15,7 +15,7 @@ Layout:
   session features, sampling, gradients, model state, as-of joins, scoring).
 * ``plans``     the named jobs that read the tables of one folder and return
   the result DataFrame.
-* ``streaming`` Structured Streaming versions of the jobs, with checkpoints.
+* ``live``      Structured Streaming versions of the jobs, with checkpoints.
 """
 
 __all__ = ["session"]

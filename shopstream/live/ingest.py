@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators.validate import validate_requests
 from shopstream.sources.sinks import published_rows, quarantine_rows
-from shopstream.streaming.common import batch_dir, read_batches, start_foreach
+from shopstream.live.common import batch_dir, read_batches, start_foreach
 
 PUBLISHED_SCHEMA = ("request_id bigint, value string, user_id bigint, url string, action string, "
                     "session_id string, timestamp bigint, amount double")

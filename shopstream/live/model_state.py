@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators.models import current_state_aggregate, decode_snapshots, state_columns
-from shopstream.streaming.common import batch_dir, read_batches, start_foreach
+from shopstream.live.common import batch_dir, read_batches, start_foreach
 
 CURRENT_SCHEMA = ("model_key string, exists boolean, as_of_write_id bigint, weights array<double>, "
                   "intercept double, update_count bigint, last_batch_size bigint, last_accuracy double, "

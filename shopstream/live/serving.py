@@ -34,7 +34,7 @@ from shopstream.operators.asof import bucket_summaries, bucketed_right
 from shopstream.operators.models import decode_snapshots, state_events
 from shopstream.operators.scoring import answer_checked_requests, check_prediction_inputs, write_order
 from shopstream.sources.tables import PREDICTION_SCHEMA
-from shopstream.streaming.common import batch_dir, read_batches, start_foreach
+from shopstream.live.common import batch_dir, read_batches, start_foreach
 
 STATE_STRUCT = ("struct<exists:boolean,as_of_write_id:bigint,weights:array<double>,intercept:double,"
                 "update_count:bigint,last_batch_size:bigint,last_accuracy:double,stream_id:string,"

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from shopstream.operators.decode import decode_events
 from shopstream.operators.features import WINDOW, gate_status, session_features
 from shopstream.operators.learning import Model
 from shopstream.operators.scoring import score_with_model
-from shopstream.streaming.common import batch_dir, start_foreach, with_trigger
+from shopstream.live.common import batch_dir, start_foreach, with_trigger
 
 
 def start_decode(records: DataFrame, out_path: str, checkpoint: str,
@@ -36,10 +36,9 @@ def start_session_features_watermark(records: DataFrame, out_path: str, checkpoi
     Events whose event time lies more than ``max_future`` after their broker
     time are left out: a mis-scaled timestamp (milliseconds read as seconds)
     would otherwise push the watermark centuries ahead and drop every later
-    event as late.
+    event as late. :func:`start_events_ahead` keeps them.
     """
-    events = decode_events(records).where(
-        F.col("event_time") <= F.col("broker_time") + F.expr(f"INTERVAL {max_future}"))
+    events = decode_events(records).where(~_far_ahead(max_future))
     secs = F.unix_seconds(F.col("event_time"))
     feats = (events.withWatermark("event_time", watermark)
              .groupBy(F.window("event_time", window).alias("w"), "session_id")
@@ -54,6 +53,19 @@ def start_session_features_watermark(records: DataFrame, out_path: str, checkpoi
     return with_trigger(writer, trigger).start()
 
 
+def _far_ahead(max_future: str) -> Column:
+    """Whether an event claims to be later than its arrival allows."""
+    return F.coalesce(F.col("event_time") > F.col("broker_time") + F.expr(f"INTERVAL {max_future}"), F.lit(False))
+
+
+def start_events_ahead(records: DataFrame, out_path: str, checkpoint: str, max_future: str = "1 hour",
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Write the events that the watermarked features leave out, each once."""
+    writer = (decode_events(records).where(_far_ahead(max_future)).writeStream.format("parquet")
+              .option("path", out_path).option("checkpointLocation", checkpoint).outputMode("append"))
+    return with_trigger(writer, trigger).start()
+
+
 BATCH_LOG_SCHEMA = "batch_id bigint, n_events bigint, n_purchase bigint, n_other bigint, status string"
 
 

@@ -21,8 +21,8 @@ from shopstream.functions.timeutil import MICROS_PER_HOUR, bucket_index
 from shopstream.operators.decode import decode_events, with_batch_id
 from shopstream.operators.learning import Model
 from shopstream.operators.trainer import ModelTable, TrainerSettings, train_batches
-from shopstream.streaming.common import batch_dir, read_batches, start_foreach
-from shopstream.streaming.topic import micro_batch_log
+from shopstream.live.common import batch_dir, read_batches, start_foreach
+from shopstream.live.topic import micro_batch_log
 
 
 def start_training(records: DataFrame, table: ModelTable, stream_id: str, checkpoint: str,

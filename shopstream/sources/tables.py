@@ -68,8 +68,17 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
     return reader.load(path)
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The log that ``read_table`` reads, as a stream of its files.
+
+    A stream takes the path of a single file only as a pattern, so the last
+    letter is written as one; it matches the same file or folder.
+    """
+    return read_stream(spark, f"{table_path(folder, name)[:-1]}[t]", name, max_files_per_trigger)
+
+
 def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
-                     starting_offsets: str = "earliest", streaming: bool = True,
+                     starting_offsets: str = "earliest", live: bool = True,
                      **options: str) -> DataFrame:
     """The event topic straight from Kafka, renamed to the broker-dump schema.
 
@@ -77,7 +86,7 @@ def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
     other connector options pass through.
     """
     prepare(spark)
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream if live else spark.read
     reader = (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic).option("startingOffsets", starting_offsets))
     for key, value in options.items():

@@ -19,7 +19,7 @@ from shopstream.operators.trainer import ModelTable, train_batches
 from shopstream.operators.validate import validate_requests
 from shopstream.sources.sinks import published_rows
 from shopstream.sources.tables import read_if_present, read_stream
-from shopstream.streaming.training import finish_hourly_training, late_events, start_hourly_training
+from shopstream.live.training import finish_hourly_training, late_events, start_hourly_training
 
 BASE = 1721000100  # a five-minute boundary
 
