@@ -65,6 +65,23 @@ def session_features(events: DataFrame, window: str | int = WINDOW,
                     "session_id", "clicks_in_session", "time_on_page", "label"))
 
 
+def gated_session_features(events: DataFrame, window: str | int = WINDOW, keys: Sequence[str] = ()) -> DataFrame:
+    """``session_features`` with what the gate needs, from one pass over the events.
+
+    Adds ``n_purchase`` and ``n_other`` (events of either class) and keeps the
+    groups without a window, marked by ``timed`` false: their events count for
+    the gate but are no feature rows.
+    """
+    secs, action = F.unix_seconds(F.col("event_time")), F.col("action")
+    return events.groupBy(*keys, _window_start(window).alias("window_start"), "session_id").agg(
+        F.count_if(action == "click").alias("clicks_in_session"),
+        (F.max(secs) - F.min(secs)).alias("time_on_page"),
+        (F.count_if(action == "purchase") > 0).cast("int").alias("label"),
+        F.count_if(action == "purchase").alias("n_purchase"),
+        F.count_if(action.isNotNull() & (action != "purchase")).alias("n_other"),
+        (F.count(_window_start(window)) > 0).alias("timed"))
+
+
 def user_activity_features(events: DataFrame, window: str | int = WINDOW) -> DataFrame:
     """Per (window, user_id): events of any action and the mean gap between
     them (span / (events - 1), null for a single event)."""

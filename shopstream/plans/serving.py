@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.timeutil import utc_date
 from shopstream.operators.models import latest_state
+from shopstream.operators.outages import outages, serving_changes, serving_states
 from shopstream.operators.scoring import (check_prediction_inputs, model_from_state_row,
                                           score_requests_asof, score_with_model)
 from shopstream.plans.models import decoded_snapshots
 from shopstream.plans.topic import topic_session_features
+from shopstream.session import checkpoint_root
 from shopstream.sources.tables import read_table
 
 ANSWER_COLUMNS = ["request_id", "model_key", "clicks_in_session", "time_on_page", "input_valid",
@@ -45,6 +47,13 @@ def prediction_traffic(spark: SparkSession, folder: str) -> DataFrame:
                  F.avg(F.when(valid & ready, F.col("purchase_probability"))).alias("mean_probability")))
 
 
+def model_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans in which a key had no usable model, their cause and the requests that fell into them."""
+    checkpoint_root(spark)
+    changes = serving_changes(serving_states(decoded_snapshots(spark, folder)).checkpoint()).checkpoint()
+    return outages(changes, check_prediction_inputs(read_table(spark, folder, "prediction_requests")))
+
+
 def busiest_key_state(spark: SparkSession, folder: str):
     """Current state row of the key with the most writes (ties: smallest key)."""
     decoded = decoded_snapshots(spark, folder)

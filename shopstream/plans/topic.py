@@ -10,6 +10,7 @@ from shopstream.functions.timeutil import MICROS_PER_HOUR, epoch_micros
 from shopstream.operators import features as feat
 from shopstream.operators.decode import (arrival_delay_hourly, decode_events, decode_quality_hourly,
                                          repeated_records_hourly, with_batch_id)
+from shopstream.operators.drift import batch_gradients, drift_alerts
 from shopstream.operators.learning import Model, apply_step, gradient_aggregates
 from shopstream.operators.sample import SAMPLE_CAP, sample_rows
 from shopstream.operators.scoring import score_with_model
@@ -28,9 +29,8 @@ def decoded_topic(spark: SparkSession, folder: str) -> DataFrame:
     return decode_events(read_table(spark, folder, "topic_messages"))
 
 
-def topic_with_batches(spark: SparkSession, folder: str) -> DataFrame:
-    return with_batch_id(decoded_topic(spark, folder), "broker_time",
-                         epoch_micros(BATCH_ORIGIN), BATCH_LENGTH_MICROS)
+def topic_with_batches(spark: SparkSession, folder: str, length_micros: int = BATCH_LENGTH_MICROS) -> DataFrame:
+    return with_batch_id(decoded_topic(spark, folder), "broker_time", epoch_micros(BATCH_ORIGIN), length_micros)
 
 
 def decode_topic_events(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -102,6 +102,14 @@ def topic_gradient(spark: SparkSession, folder: str, model: Model = DOCUMENTED_S
         F.col("grad_time_on_page").alias("grad_time"), "grad_intercept", "n_rows")
 
 
+def topic_drift_alerts(spark: SparkSession, folder: str, model: Model = DOCUMENTED_SNAPSHOT) -> DataFrame:
+    """Hourly training batches whose gradients diverge from those of all batches before."""
+    gradients = batch_gradients(topic_with_batches(spark, folder), model).select(
+        "batch_id", "n_rows", F.col("grad_clicks_in_session").alias("grad_clicks"),
+        F.col("grad_time_on_page").alias("grad_time"), "grad_intercept")
+    return drift_alerts(gradients)
+
+
 def topic_sgd_step(spark: SparkSession, folder: str, model: Model = DOCUMENTED_SNAPSHOT) -> DataFrame:
     """One online step of a fixed model with the whole topic as one batch."""
     grads = topic_gradient(spark, folder, model).first()
