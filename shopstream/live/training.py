@@ -114,10 +114,10 @@ def late_events(spark: SparkSession, work_root: str) -> DataFrame:
 def _train_closed(spark, table: ModelTable, stream_id: str, work_root: str, before: int | None,
                   start: Model | None, settings: TrainerSettings | None, tag) -> None:
     staged = read_batches(spark, f"{work_root}/staged", STAGED_SCHEMA).where("not late").drop("late")
-    done = table.recorded_batches(stream_id)
+    newest = table.newest_batch(stream_id)
     events = staged if before is None else staged.where(F.col("batch_id") < before)
-    if done:
-        events = events.where(F.col("batch_id") > max(done))
+    if newest is not None:
+        events = events.where(F.col("batch_id") > newest)
     train_batches(events, table, start=start, stream_id=stream_id, settings=settings,
                   work_dir=f"{work_root}/train-{tag}")
 

@@ -68,15 +68,16 @@ def session_features(events: DataFrame, window: str | int = WINDOW,
 def gated_session_features(events: DataFrame, window: str | int = WINDOW, keys: Sequence[str] = ()) -> DataFrame:
     """``session_features`` with what the gate needs, from one pass over the events.
 
-    Adds ``n_purchase`` and ``n_other`` (events of either class) and keeps the
-    groups without a window, marked by ``timed`` false: their events count for
-    the gate but are no feature rows.
+    Adds ``n_events`` (every record), ``n_purchase`` and ``n_other`` (events of
+    either class) and keeps the groups without a window, marked by ``timed``
+    false: their events count for the gate but are no feature rows.
     """
     secs, action = F.unix_seconds(F.col("event_time")), F.col("action")
     return events.groupBy(*keys, _window_start(window).alias("window_start"), "session_id").agg(
         F.count_if(action == "click").alias("clicks_in_session"),
         (F.max(secs) - F.min(secs)).alias("time_on_page"),
         (F.count_if(action == "purchase") > 0).cast("int").alias("label"),
+        F.count(F.lit(1)).alias("n_events"),
         F.count_if(action == "purchase").alias("n_purchase"),
         F.count_if(action.isNotNull() & (action != "purchase")).alias("n_other"),
         (F.count(_window_start(window)) > 0).alias("timed"))
@@ -124,6 +125,13 @@ def gate_status(n_purchase, n_other):
     return F.when((n_purchase > 0) & (n_other > 0), F.lit("train")).otherwise(F.lit("one_class"))
 
 
+def gated_batches(groups: DataFrame) -> DataFrame:
+    """The batches that pass the gate, with ``n_events``, from ``gated_session_features`` by ``batch_id``."""
+    return groups.groupBy("batch_id") \
+        .agg(F.sum("n_events").alias("n_events"), gate_status(F.sum("n_purchase"), F.sum("n_other")).alias("status")) \
+        .where("status = 'train'").drop("status")
+
+
 def batch_log(events: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """Batch statistics with the gate's verdict and a running count of
     trained batches.

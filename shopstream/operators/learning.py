@@ -100,67 +100,76 @@ def sgd_step(features: DataFrame, model: Model, lr: float = LEARNING_RATE,
     return apply_step(model, grads, row["grad_intercept"], row["n_rows"], lr, l2)
 
 
+class NoFiniteFit(ArithmeticError):
+    """The best weights lie at infinity, as when a feature separates the labels."""
+
+
 def newton_fit(features: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES,
-               label: str = "label", max_iter: int = 100, tol: float = 1e-10,
-               divisors: Sequence[float] | None = None) -> tuple[np.ndarray, int]:
-    """Unpenalized maximum-likelihood logistic regression by Newton's method.
-
-    Each iteration is one Spark aggregate computing the log-likelihood, its
-    gradient and Hessian over all rows at the current coefficients; the
-    3x3 (for two features) solve happens on the driver. Steps are halved
-    while they lower the likelihood. Returns ``(beta, iterations)`` with the
-    intercept last. Call it only on data whose fit is finite (see
-    :mod:`shopstream.operators.separation`).
+               label: str = "label", max_iter: int = 100, tol: float = 1e-8,
+               divisors: Sequence[float] | None = None, penalty: float = 0.0) -> np.ndarray:
+    """Maximum-likelihood logistic regression by Newton's method.
+
+    Minimizes the mean log loss plus ``penalty / 2`` times the sum of squared
+    weights (not the intercept). Returns the weights in feature order with the
+    intercept last.
+
+    Equal rows are counted once and kept for all iterations. Each iteration is
+    one aggregate over them with the log-likelihood, its gradient and Hessian;
+    the driver solves for as many unknowns as there are weights. Steps are
+    halved while they lower the likelihood. Without a penalty the weights may
+    grow without end: the steps then never settle, or the Hessian loses rank,
+    and NoFiniteFit is raised.
     """
-    names = list(feature_names)
-    k = len(names) + 1
-    xs = scaled_features(names, divisors) + [F.lit(1.0)]
-    y = F.col(label).cast("double")
-    data = features.select(*[x.alias(f"_x{i}") for i, x in enumerate(xs)], y.alias("_y"))
-    xcols = [F.col(f"_x{i}") for i in range(k)]
+    k = len(feature_names) + 1
+    xs = scaled_features(feature_names, divisors) + [F.lit(1.0)]
+    data = features.groupBy(*[x.alias(f"x{i}") for i, x in enumerate(xs)], F.col(label).cast("double").alias("y")) \
+        .agg(F.count(F.lit(1)).alias("n")).persist()
+    xcols, y, n = [F.col(f"x{i}") for i in range(k)], F.col("y"), F.col("n")
+    shrink = np.array([penalty] * (k - 1) + [0.0])
 
     def evaluate(beta: np.ndarray):
-        z = F.lit(0.0)
-        for b, x in zip(beta, xcols):
-            z = z + F.lit(float(b)) * x
+        z = margin(xcols[:-1], beta[:-1].tolist(), float(beta[-1]))
         p = sigmoid(z)
         # log-likelihood term: y*z - log(1 + e^z), computed without overflow
-        ll = F.col("_y") * z - (F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))))
-        aggs = [F.sum(ll).alias("ll")]
-        aggs += [F.sum((F.col("_y") - p) * xcols[i]).alias(f"g{i}") for i in range(k)]
-        aggs += [F.sum(p * (F.lit(1.0) - p) * xcols[i] * xcols[j]).alias(f"h{i}_{j}")
-                 for i in range(k) for j in range(i, k)]
-        row = data.agg(*aggs).first()
-        g = np.array([row[f"g{i}"] for i in range(k)], dtype=float)
+        ll = y * z - (F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))))
+        pairs = [(i, j) for i in range(k) for j in range(i, k)]
+        row = data.agg(F.sum(n), F.sum(n * ll), *[F.sum(n * (y - p) * x) for x in xcols],
+                       *[F.sum(n * p * (1 - p) * xcols[i] * xcols[j]) for i, j in pairs]).first()
+        if not row[0]:
+            raise NoFiniteFit("there are no rows to fit")
         h = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                h[i, j] = h[j, i] = row[f"h{i}_{j}"]
-        return row["ll"], g, h
-
-    beta = np.zeros(k)
-    ll, g, h = evaluate(beta)
-    it = 0
-    for it in range(1, max_iter + 1):
-        step = np.linalg.lstsq(h, g, rcond=None)[0]
-        t = 1.0
-        while True:
-            cand = beta + t * step
-            ll_c, g_c, h_c = evaluate(cand)
-            if ll_c >= ll - 1e-12 * abs(ll) or t < 1e-8:
+        for (i, j), value in zip(pairs, row[2 + k:], strict=True):
+            h[i, j] = h[j, i] = value
+        shrunk = row[0] * shrink
+        return row[1] - (shrunk * beta**2).sum() / 2, np.array(row[2:2 + k]) - shrunk * beta, h + np.diag(shrunk)
+
+    try:
+        beta = np.zeros(k)
+        value, g, h = evaluate(beta)
+        full_rank = np.linalg.matrix_rank(h)
+        for _ in range(max_iter):
+            step, _, rank, _ = np.linalg.lstsq(h, g, rcond=None)
+            if rank < full_rank:
                 break
-            t /= 2
-        beta, ll, g, h = cand, ll_c, g_c, h_c
-        if np.max(np.abs(t * step) / np.maximum(1.0, np.abs(beta))) < tol:
-            break
-    return beta, it
+            while True:
+                found = evaluate(beta + step)
+                if found[0] >= value - 1e-12 * abs(value) or np.abs(step).max() < 1e-12:
+                    break
+                step = step / 2
+            beta = beta + step
+            value, g, h = found
+            if np.max(np.abs(step) / np.maximum(1.0, np.abs(beta))) < tol:
+                return beta
+        raise NoFiniteFit("the weights grow without end")
+    finally:
+        data.unpersist()
 
 
 def fit_initial(features: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES,
                 last_batch_size: int | None = None, max_iter: int = 100,
                 divisors: Sequence[float] | None = None) -> Model:
     """The cold-start model: a full unpenalized fit, ``update_count = 1``."""
-    beta, _ = newton_fit(features, feature_names, max_iter=max_iter, divisors=divisors)
+    beta = newton_fit(features, feature_names, max_iter=max_iter, divisors=divisors)
     return Model(weights=tuple(float(b) for b in beta[:-1]), intercept=float(beta[-1]),
                  update_count=1, last_batch_size=last_batch_size,
                  feature_names=tuple(feature_names),

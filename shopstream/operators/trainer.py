@@ -4,10 +4,10 @@ Batches must run in order -- each step starts from the previous model -- so
 the order lives on the driver while every piece of per-row work is a Spark
 job:
 
-* one job computes the batch log (the gate) for all batches;
-* one job computes the batch-local session features of the batches that
-  pass the gate and writes them, range-partitioned and sorted by batch, to
-  the run folder; a second job keeps each batch's sample (at most
+* one job decodes the events once, groups them by batch, window and session,
+  and writes the groups, range-partitioned and sorted by batch, to the run
+  folder; the gate and the features are both read from them;
+* a second job keeps the sample of each batch that passes the gate (at most
   ``sample_cap`` rows by hash key, cut map-side by a partial window limit)
   as one array row per batch;
 * per chunk of consecutive batches, one job folds the gradient steps over
@@ -29,12 +29,11 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators.features import FEATURE_NAMES, WINDOW, batch_log, session_features
-from shopstream.operators.learning import (L2_PENALTY, LEARNING_RATE, Model, fit_initial,
+from shopstream.operators.features import FEATURE_NAMES, WINDOW, gated_batches, gated_session_features
+from shopstream.operators.learning import (L2_PENALTY, LEARNING_RATE, Model, NoFiniteFit, fit_initial,
                                            scaled_features, sgd_fold_expr)
 from shopstream.operators.sample import SAMPLE_CAP, feature_sample_key, sample_per_group
 from shopstream.operators.separation import finite_fit_groups
@@ -74,10 +73,17 @@ class ModelTable:
                      feature_divisors=(None if row["feature_divisors"] is None
                                        else tuple(row["feature_divisors"]))), row["version"]
 
-    def recorded_batches(self, stream_id: str) -> set[int]:
-        rows = (self.read().where((F.col("stream_id") == stream_id) & ~F.col("is_reset"))
-                .select("batch_id").distinct().collect())
-        return {r["batch_id"] for r in rows}
+    def _published(self, stream_id: str) -> DataFrame:
+        return self.read().where((F.col("stream_id") == stream_id) & ~F.col("is_reset"))
+
+    def recorded_batches(self, stream_id: str, among: Sequence[int]) -> set[int]:
+        """Which of the batches ``among`` the stream has published."""
+        rows = self._published(stream_id).where(F.col("batch_id").isin(list(among))).select("batch_id").distinct()
+        return {r["batch_id"] for r in rows.collect()}
+
+    def newest_batch(self, stream_id: str) -> int | None:
+        """The last batch that the stream has published."""
+        return self._published(stream_id).agg(F.max("batch_id")).first()[0]
 
     def append_many(self, versions: list[tuple[int, Model | None, str | None, int | None, int | None]]) -> None:
         """Write versions ``(version, model, stream_id, batch_id, accuracy_rows)``
@@ -145,26 +151,24 @@ class BatchResult:
     accuracy: float | None
 
 
-def _batch_inputs(events: DataFrame, train_ids: list[int], settings: TrainerSettings,
-                  work_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Features of the gated batches, and one row per batch holding its
-    sample as an array (at most ``sample_cap`` rows, in sample-key order).
+def _stored_groups(events: DataFrame, settings: TrainerSettings, work_dir: str) -> DataFrame:
+    """Group the events by batch, window and session, and write the groups to the run folder.
 
-    Both are written to the run folder (cutting the lineage back to the raw
-    topic) and cached for the many small jobs of the loop. The features are
-    range-partitioned and sorted by batch so a per-batch read touches only
-    the files and cached blocks of that batch.
+    Ranges over (batch, window, session) keep files sorted by batch, so reading
+    one batch touches only its files, while a heavy batch is split over several
+    tasks.
     """
-    spark = events.sparkSession
+    order = ["batch_id", "window_start", "session_id"]
+    gated_session_features(events, settings.window, keys=["batch_id"]) \
+        .repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(f"{work_dir}/groups")
+    return events.sparkSession.read.parquet(f"{work_dir}/groups")
+
+
+def _samples(stored: DataFrame, settings: TrainerSettings, work_dir: str) -> DataFrame:
+    """One row per batch holding its sample as an array (at most ``sample_cap``
+    rows, in sample-key order), written to the run folder and cached for the
+    many small jobs of the loop."""
     names = list(settings.feature_names)
-    gated = events.where(F.col("batch_id").isin(train_ids))
-    feats = session_features(gated, settings.window, keys=["batch_id"])
-    # Ranges over (batch, window, session) keep files sorted by batch for
-    # pruning while splitting a heavy batch across several tasks.
-    (feats.repartitionByRange("batch_id", "window_start", "session_id")
-     .sortWithinPartitions("batch_id", "window_start", "session_id")
-     .write.mode("overwrite").parquet(f"{work_dir}/features"))
-    stored = spark.read.parquet(f"{work_dir}/features")
     key = feature_sample_key(F.col("batch_id"))
     sampled = (stored if settings.sample_cap is None
                else sample_per_group(stored, ["batch_id"], key, settings.sample_cap))
@@ -175,8 +179,7 @@ def _batch_inputs(events: DataFrame, train_ids: list[int], settings: TrainerSett
     per_batch = (sampled.groupBy("batch_id")
                  .agg(F.array_sort(F.collect_list(row)).alias("rows")))
     per_batch.write.mode("overwrite").parquet(f"{work_dir}/samples")
-    samples = spark.read.parquet(f"{work_dir}/samples").cache()
-    return stored.cache(), samples
+    return stored.sparkSession.read.parquet(f"{work_dir}/samples").cache()
 
 
 def _fold_chunk(spark: SparkSession, model: Model, samples: DataFrame, chunk: list[int],
@@ -218,6 +221,18 @@ def _chunk_accuracy(spark: SparkSession, feats: DataFrame, before: list[tuple[in
     return {b: got.get(b, (0, None)) for b in ids}
 
 
+def fit_first_model(features: DataFrame, n_events: int, settings: TrainerSettings) -> Model:
+    """Fit the cold-start model on one batch, with any number of features.
+
+    Raises NoFiniteFit where no finite model is best. For two features the
+    geometric test decides, which is exact; otherwise the fit itself shows it.
+    """
+    names = list(settings.feature_names)
+    if len(names) == 2 and not any(r["finite_fit"] for r in finite_fit_groups(features, "batch_id", names).collect()):
+        raise NoFiniteFit("a line separates the labels")
+    return fit_initial(features, names, n_events, settings.cold_start_max_iter, settings.feature_divisors)
+
+
 def train_batches(events: DataFrame, table: ModelTable, start: Model | None = None,
                   stream_id: str | None = None, settings: TrainerSettings | None = None,
                   work_dir: str | None = None, stop_after: int | None = None,
@@ -237,41 +252,32 @@ def train_batches(events: DataFrame, table: ModelTable, start: Model | None = No
     work_dir = work_dir or f"{table.path}-work-{uuid.uuid4().hex[:8]}"
     names = list(settings.feature_names)
 
-    # The gate and the features both read the decoded events: keep the four
-    # columns they use (spilling to disk when large) so the topic is parsed once.
-    events = events.select("batch_id", "event_time", "session_id", "action") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        log = {r["batch_id"]: r for r in batch_log(events).collect()}  # one row per batch
-        train_ids = sorted(b for b, r in log.items() if r["status"] == "train")
-        done = table.recorded_batches(stream_id)
-        resumed, version = table.current_model()
-        model = resumed if (resumed is not None or version > 0) else start
-        if model is not None and settings.feature_divisors is not None and model.feature_divisors is None:
-            model = model.with_(feature_divisors=tuple(float(d) for d in settings.feature_divisors))
-        todo = [b for b in train_ids if b not in done]
-        if not todo:
-            return []
-        feats, samples = _batch_inputs(events.where(F.col("batch_id") >= todo[0]), todo, settings, work_dir)
-    finally:
-        events.unpersist()
+    groups = _stored_groups(events, settings, work_dir)
+    n_events = {r["batch_id"]: r["n_events"] for r in gated_batches(groups).collect()}  # one row per batch
+    done = table.recorded_batches(stream_id, n_events.keys())
+    todo = sorted(n_events.keys() - done)
+    if not todo:
+        return []
+    resumed, version = table.current_model()
+    model = resumed if (resumed is not None or version > 0) else start
+    if model is not None and settings.feature_divisors is not None and model.feature_divisors is None:
+        model = model.with_(feature_divisors=tuple(float(d) for d in settings.feature_divisors))
+    feats = groups.where(F.col("timed") & F.col("batch_id").isin(todo)).cache()
+    samples = _samples(feats, settings, work_dir)
 
     results: list[BatchResult] = []
     try:
-        if model is None:
-            fit_ok = {r["batch_id"]: r["finite_fit"]
-                      for r in finite_fit_groups(feats, "batch_id", names).collect()}
-            while todo and model is None:
-                b = todo.pop(0)
-                if not fit_ok.get(b, False):
-                    results.append(BatchResult(b, None, False, 0, None))
-                    continue
-                batch_feats = feats.where(F.col("batch_id") == b)
-                model = fit_initial(batch_feats, names, log[b]["n_events"], settings.cold_start_max_iter,
-                                    settings.feature_divisors)
-                version += 1
-                table.append_many([(version, model, stream_id, b, batch_feats.count())])
-                results.append(BatchResult(b, model, True, 0, None))
+        while todo and model is None:
+            b = todo.pop(0)
+            batch_feats = feats.where(F.col("batch_id") == b)
+            try:
+                model = fit_first_model(batch_feats, n_events[b], settings)
+            except NoFiniteFit:
+                results.append(BatchResult(b, None, False, 0, None))
+                continue
+            version += 1
+            table.append_many([(version, model, stream_id, b, batch_feats.count())])
+            results.append(BatchResult(b, model, True, 0, None))
         chunks = 0
         while todo:
             chunk, todo = todo[:chunk_size], todo[chunk_size:]
@@ -281,7 +287,7 @@ def train_batches(events: DataFrame, table: ModelTable, start: Model | None = No
             rows = []
             for b, m in zip(chunk, after):
                 n_rows, acc = quality[b]
-                m = m.with_(last_batch_size=log[b]["n_events"], last_accuracy=acc)
+                m = m.with_(last_batch_size=n_events[b], last_accuracy=acc)
                 version += 1
                 rows.append((version, m, stream_id, b, n_rows))
                 results.append(BatchResult(b, m, True, n_rows, acc))
