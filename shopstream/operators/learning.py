@@ -105,7 +105,7 @@ class NoFiniteFit(ArithmeticError):
 
 
 def newton_fit(features: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES,
-               label: str = "label", max_iter: int = 100, tol: float = 1e-8,
+               label: str = "label", max_iter: int = 50, tol: float = 1e-8,
                divisors: Sequence[float] | None = None, penalty: float = 0.0) -> np.ndarray:
     """Maximum-likelihood logistic regression by Newton's method.
 
@@ -153,7 +153,7 @@ def newton_fit(features: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES
                 break
             while True:
                 found = evaluate(beta + step)
-                if found[0] >= value - 1e-12 * abs(value) or np.abs(step).max() < 1e-12:
+                if found[0] >= value - 1e-12 * max(1.0, abs(value)) or np.abs(step).max() < 1e-12:
                     break
                 step = step / 2
             beta = beta + step
@@ -166,7 +166,7 @@ def newton_fit(features: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES
 
 
 def fit_initial(features: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES,
-                last_batch_size: int | None = None, max_iter: int = 100,
+                last_batch_size: int | None = None, max_iter: int = 50,
                 divisors: Sequence[float] | None = None) -> Model:
     """The cold-start model: a full unpenalized fit, ``update_count = 1``."""
     beta = newton_fit(features, feature_names, max_iter=max_iter, divisors=divisors)

@@ -139,7 +139,7 @@ class TrainerSettings:
     # Fixed divisors for the features (e.g. 86400 for a day-long span), stored
     # with every version; None trains on raw values.
     feature_divisors: Sequence[float] | None = None
-    cold_start_max_iter: int = 100
+    cold_start_max_iter: int = 50
 
 
 @dataclass
