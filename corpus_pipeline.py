@@ -20,7 +20,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Delete later copies of runs of lines, and documents that had nothing else."""
+    """Delete later copies of long lines and runs of lines, and documents that had nothing else."""
     return linedup.without_repeated_lines(docs)
 
 

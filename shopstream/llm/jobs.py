@@ -55,7 +55,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove the later copies of runs of two lines or more."""
+    """Remove the later copies of long lines and of runs of two lines or more."""
     return linedup.remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text")).select(
         "row.doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 

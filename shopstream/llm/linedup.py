@@ -9,6 +9,9 @@ twice as many. Places whose prefix is unique leave the search, so each pass
 handles only what still repeats, and the passes end with the longest repeated
 run. In each interval all places but the earliest are later copies.
 
+Short lines recur by chance or by custom, so one alone is no run. A line of
+``LONG_LINE`` words or more is a passage and counts by itself.
+
 Pairs are joined on (document, line), never grouped by document, and groups are
 counted before they meet, so neither a long document nor a line that a third of
 the corpus shares falls to one task.
@@ -20,25 +23,33 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.words import GAP_PATTERN
+from shopstream.llm.words import GAP_PATTERN, WORD_PATTERN
 from shopstream.llm.worktables import WorkTables
 
 PLACE = ["id", "content", "at"]
+# Words that make a single line a run.
+LONG_LINE = 20
+# Possessive, so that a shorter line is read once.
+LONG_PATTERN = f"^(?:{GAP_PATTERN}+)?(?:{WORD_PATTERN}+{GAP_PATTERN}+){{{LONG_LINE - 1}}}{WORD_PATTERN}"
 
 
 def _places(docs: DataFrame, min_lines: int) -> DataFrame:
-    """Every run of ``min_lines`` lines with a word, as its place and two hashes."""
+    """Every run of ``min_lines`` lines with a word and every long line, as place, ``depth`` in lines and two hashes."""
     lines = docs.select("id", "content", F.filter(
         F.split("text", "\n"), lambda line: F.length(F.regexp_replace(line, GAP_PATTERN, "")) > 0).alias("lines"))
-    starts = F.sequence(F.lit(0), F.size("lines") - min_lines)
-    run = lambda i, seed: F.xxhash64(F.lit(seed), *[F.get("lines", i + k) for k in range(min_lines)])
-    return lines.where(F.size("lines") >= min_lines) \
-        .select("id", "content", F.posexplode(F.transform(starts, lambda i: F.struct(
-            run(i, 1).alias("r1"), run(i, 2).alias("r2")))).alias("at", "r")) \
-        .select(*PLACE, "r.*").distinct()
+
+    def run(i: Column, depth: int) -> Column:
+        name = lambda seed: F.xxhash64(F.lit(seed), *[F.get("lines", i + k) for k in range(depth)])
+        return F.struct(i.alias("at"), F.lit(depth).alias("depth"), name(1).alias("r1"), name(2).alias("r2"))
+
+    numbers = F.sequence(F.lit(0), F.size("lines") - 1)
+    runs = F.transform(F.filter(numbers, lambda i: i <= F.size("lines") - min_lines), lambda i: run(i, min_lines))
+    long = F.transform(F.filter(numbers, lambda i: F.get("lines", i).rlike(LONG_PATTERN)), lambda i: run(i, 1))
+    return lines.where(F.size("lines") > 0).select("id", "content", F.explode(F.concat(runs, long)).alias("run")) \
+        .select("id", "content", "run.*").distinct()
 
 
 def _ranked(pairs: DataFrame, work: WorkTables, depth: int) -> DataFrame:
@@ -48,7 +59,7 @@ def _ranked(pairs: DataFrame, work: WorkTables, depth: int) -> DataFrame:
     # ids rise along the sorted partitions, which makes them ranks
     ranks = work.save(groups.repartitionByRange("r1", "r2").sortWithinPartitions("r1", "r2")
                       .withColumn("rank", F.monotonically_increasing_id()), f"ranks-{depth}")
-    return work.save(pairs.join(ranks, ["r1", "r2"]).select(*PLACE, "rank", "first"), f"places-{depth}")
+    return work.save(pairs.join(ranks, ["r1", "r2"]).select(*PLACE, "depth", "rank", "first"), f"places-{depth}")
 
 
 def later_runs(docs: DataFrame, min_lines: int, work: WorkTables) -> DataFrame:
@@ -60,15 +71,17 @@ def later_runs(docs: DataFrame, min_lines: int, work: WorkTables) -> DataFrame:
     pairs = _places(docs, min_lines)
     while True:
         places = _ranked(pairs, work, depth)
-        own = places.where(~F.struct(*PLACE).eqNullSafe(F.col("first"))).select(*PLACE, F.lit(depth).alias("depth"))
+        own = places.where(~F.struct(*PLACE).eqNullSafe(F.col("first"))).select(*PLACE, "depth")
         later = own if later is None else later.union(own)
         if places.isEmpty():
             return later
+        places = places.where(F.col("depth") == depth)  # long lines of the first pass end here
         ahead = places.select(F.col("id").alias("id2"), F.col("content").alias("content2"),
                               (F.col("at") - depth).alias("at2"), F.col("rank").alias("r2"))
         pairs = places.join(ahead, F.col("id").eqNullSafe(F.col("id2")) & (F.col("content") == F.col("content2"))
                             & (F.col("at") == F.col("at2"))).select(*PLACE, F.col("rank").alias("r1"), "r2")
         depth *= 2
+        pairs = pairs.withColumn("depth", F.lit(depth))
 
 
 def _rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +106,7 @@ def _rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
-    """Delete the later copies of every run of ``min_lines`` lines or more.
+    """Delete the later copies of long lines and of every run of ``min_lines`` lines or more.
 
     Returns ``row`` (the document's other columns), ``text`` (what is left, null if
     it was null), ``n_lines`` (lines with a word) and ``n_removed``. A run is a

@@ -67,6 +67,11 @@ def without_lines(rows: list[tuple[int, str]], least: int) -> dict[int, str]:
             if run in seen:
                 gone.update(worded[k: k + least])
             seen.add(run)
+        for i in worded:
+            if len(words(lines[i])) >= 20:
+                if (lines[i],) in seen:
+                    gone.add(i)
+                seen.add((lines[i],))
         out[doc] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
     return out
 
@@ -93,6 +98,14 @@ def test_lines_of_small_documents(spark):
     assert linedup.without_repeated_lines(docs.limit(0), 3).count() == 0
 
 
+def test_long_lines_count_alone(spark):
+    long, short = " ".join(words(prose(5, 20))), " ".join(words(prose(6, 19)))
+    rows = [(1, f"{long}\n{short}"), (2, long), (3, short), (4, f"own\n {long}\nmore"), (5, f"own 5\n{long}\n{short} "),
+            (6, f"{long}\nown 6\n{long}")]
+    found = {r.doc_id: r.text for r in linedup.without_repeated_lines(documents(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 3: short, 4: rows[3][1], 5: f"own 5\n{short} ", 6: "own 6"}
+
+
 def plain_fingerprint(text: str | None) -> int:
     own = words("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
     shingles = [" ".join(own[i: i + 4]) for i in range(max(1, len(own) - 3))] if own else []
