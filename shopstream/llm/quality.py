@@ -3,8 +3,9 @@
 A document passes when its base counts are in order and its characters and
 common words are distributed like those of its language. Both distributions are
 compared with a reference by the Jensen-Shannon distance (base 2, 0 to 1). The
-references are the mean histograms of the corpus for each language; a language
-is known by its common words, listed below.
+references are the median shares of the corpus for each language, taken over
+documents without signs of junk; a language is known by its common words, listed
+below.
 
 Everything runs as Column expressions, so no text leaves the JVM.
 """
@@ -36,6 +37,8 @@ SYMBOLS = "[#*$%&|<>]"
 PHRASE = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+# Documents with more symbols for a hundred words are no model for their language.
+MAX_MODEL_SYMBOLS = 10
 
 # Documents with fewer words are not judged by their distributions.
 MIN_JUDGED_WORDS = 100
@@ -113,19 +116,34 @@ def measured(docs: DataFrame, text_column: str = "text", lang_column: str = "lan
         _shares(F.array(*counts)).alias("characters"), _shares(common).alias("common"))
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+
+
 def language_references(counted: DataFrame) -> dict[str, dict]:
-    """Mean shares of characters and common words for each language of COMMON_WORDS.
+    """Median shares of characters and common words for each language of COMMON_WORDS.
 
-    ``counted`` is the result of ``measured`` for the corpus. Every document of
-    MIN_JUDGED_WORDS words or more counts the same, whatever its length. The
-    result has one small entry for each listed language.
+    ``counted`` is the result of ``measured`` for the corpus. Documents of
+    MIN_JUDGED_WORDS words or more that pass the base rules and hold few symbols
+    count, each the same, so that a large source of junk does not become the
+    model. The result has one small entry for each listed language that has such
+    documents.
     """
     sizes = {"characters": len(CHARACTER_CLASSES) + 2, "common": 1 + max(map(len, COMMON_WORDS.values()))}
-    means = [F.avg(F.get(name, F.lit(i))).alias(f"{name}_{i}") for name, n in sizes.items() for i in range(n)]
-    found = counted.where((F.col("n_words") >= MIN_JUDGED_WORDS) & F.col("lang").isin(list(COMMON_WORDS))) \
-        .groupBy("lang").agg(*means).collect()
-    return {row.lang: {name: [row[f"{name}_{i}"] for i in range(n) if row[f"{name}_{i}"] is not None]
-                       for name, n in sizes.items()} for row in found}
+    model = (F.col("n_words") >= MIN_JUDGED_WORDS) & ~_base_failed() \
+        & (100 * F.col("n_symbols") <= MAX_MODEL_SYMBOLS * F.col("n_words"))
+    # rounded shares have few values, so exact medians need little memory
+    medians = [F.percentile(F.when(F.col("model"), F.round(F.get(name, F.lit(i)), 4)), F.lit(0.5)).alias(f"{name}_{i}")
+               for name, n in sizes.items() for i in range(n)]
+    found = counted.where(F.col("lang").isin(list(COMMON_WORDS))).withColumn("model", model) \
+        .groupBy("lang").agg(*medians).collect()
+    out = {}
+    for row in found:
+        bins = {name: [row[f"{name}_{i}"] for i in range(n) if row[f"{name}_{i}"] is not None]
+                for name, n in sizes.items()}
+        if all(map(sum, bins.values())):
+            out[row.lang] = {name: [share / sum(shares) for share in shares] for name, shares in bins.items()}
+    return out
 
 
 def divergence(shares: Column, reference: Column) -> Column:
@@ -151,14 +169,13 @@ def judge(counted: DataFrame, references: dict[str, dict]) -> DataFrame:
     judged by itself, so repeated rows and ids get equal verdicts.
     """
     def distance(name: str) -> Column:
-        reference = _by_language({lang: means[name] for lang, means in references.items()}).cast("array<double>")
+        reference = _by_language({lang: shares[name] for lang, shares in references.items()}).cast("array<double>")
         return F.when(F.col("n_words") >= MIN_JUDGED_WORDS, divergence(F.col(name), reference))
 
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     natural = (F.coalesce("character_distance", F.lit(0.0)) <= MAX_CHARACTER_DISTANCE) \
         & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
     return counted.withColumns({"character_distance": distance("characters"), "word_distance": distance("common")}) \
-        .withColumns({"base_failed": failed, "kept": ~failed & natural}).drop("characters", "common")
+        .withColumns({"base_failed": _base_failed(), "kept": ~_base_failed() & natural}).drop("characters", "common")
 
 
 def passing(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> DataFrame:

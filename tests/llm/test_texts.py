@@ -46,6 +46,17 @@ def test_quality_verdicts_follow_the_labels(spark, sf001):
     assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.1 * len(bad)
 
 
+def lettered(seed: int, n: int) -> list[str]:
+    return words(prose(seed, n).translate(str.maketrans("0123456789", "ghijklmnop")))
+
+
+def test_junk_does_not_become_the_reference(spark):
+    """Two thirds of the documents are junk, made up for the test: every other word is symbols."""
+    clean = [(i, " ".join(lettered(i, 120))) for i in range(10)]
+    junk = [(i, " ".join(w if k % 2 else "#$%*&|" for k, w in enumerate(lettered(i, 120)))) for i in range(10, 30)]
+    assert {r.doc_id for r in quality.passing(documents(spark, clean + junk)).collect()} == set(range(10))
+
+
 def test_quality_of_odd_rows(spark):
     docs = documents(spark, [*ODD, (9, prose(1, 200))], lang="xx").withColumn("words", F.lit("clash"))
     kept = quality.passing(docs)
