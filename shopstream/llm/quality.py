@@ -40,8 +40,10 @@ MAX_REPEATED_PERCENT = 20
 # Documents with more symbols for a hundred words are no model for their language.
 MAX_MODEL_SYMBOLS = 10
 
-# Documents with fewer words are not judged by their distributions.
+# Documents with fewer words are not judged by their common words, and no model for their language.
 MIN_JUDGED_WORDS = 100
+# Shares of characters are reliable in shorter texts.
+MIN_JUDGED_WORDS_CHARACTERS = 50
 MAX_CHARACTER_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.2
 
@@ -163,18 +165,20 @@ def judge(counted: DataFrame, references: dict[str, dict]) -> DataFrame:
     repeated), the distances ``character_distance`` and ``word_distance``, and
     ``kept``.
 
-    A null text is empty and fails for its length. Documents under
-    MIN_JUDGED_WORDS words and those whose language is null or has no reference
-    have null distances and are judged by their counts alone. Every row is
-    judged by itself, so repeated rows and ids get equal verdicts.
+    A null text is empty and fails for its length. A distance
+    is null, and does not count, in documents under its least number of words
+    (MIN_JUDGED_WORDS_CHARACTERS, MIN_JUDGED_WORDS) and in those whose language
+    is null or has no reference. Every row is judged by itself, so repeated rows
+    and ids get equal verdicts.
     """
-    def distance(name: str) -> Column:
+    def distance(name: str, least: int) -> Column:
         reference = _by_language({lang: shares[name] for lang, shares in references.items()}).cast("array<double>")
-        return F.when(F.col("n_words") >= MIN_JUDGED_WORDS, divergence(F.col(name), reference))
+        return F.when(F.col("n_words") >= least, divergence(F.col(name), reference))
 
     natural = (F.coalesce("character_distance", F.lit(0.0)) <= MAX_CHARACTER_DISTANCE) \
         & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
-    return counted.withColumns({"character_distance": distance("characters"), "word_distance": distance("common")}) \
+    return counted.withColumns({"character_distance": distance("characters", MIN_JUDGED_WORDS_CHARACTERS),
+                                "word_distance": distance("common", MIN_JUDGED_WORDS)}) \
         .withColumns({"base_failed": _base_failed(), "kept": ~_base_failed() & natural}).drop("characters", "common")
 
 

@@ -40,7 +40,7 @@ def test_quality_counts(spark, request, name):
 
 def test_quality_verdicts_follow_the_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
-    rows = jobs.quality_verdicts(spark, sf001).join(labels, "doc_id").where("n_words >= 100").collect()
+    rows = jobs.quality_verdicts(spark, sf001).join(labels, "doc_id").collect()
     good = [r.kept for r in rows if r.quality == 1 and not r.base_failed]
     bad = [r.kept for r in rows if r.quality == 0]
     assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.1 * len(bad)
@@ -57,6 +57,13 @@ def test_junk_does_not_become_the_reference(spark):
     assert {r.doc_id for r in quality.passing(documents(spark, clean + junk)).collect()} == set(range(10))
 
 
+def test_characters_of_short_documents_count(spark):
+    """The short document of symbols is made up for the test."""
+    clean = [(i, " ".join(lettered(i, 120 if i else 60))) for i in range(10)]
+    junk = (10, " ".join(w if k % 2 else "#$%*&|" for k, w in enumerate(lettered(10, 60))))
+    assert {r.doc_id for r in quality.passing(documents(spark, [*clean, junk])).collect()} == set(range(10))
+
+
 def test_quality_of_odd_rows(spark):
     docs = documents(spark, [*ODD, (9, prose(1, 200))], lang="xx").withColumn("words", F.lit("clash"))
     kept = quality.passing(docs)
