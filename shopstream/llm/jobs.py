@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import chat, decontamination, linedup, mixing, passages, pii, quality, simhash, tokens, warc
+from shopstream.llm import (
+    bpe,
+    centroids,
+    chat,
+    decontamination,
+    linedup,
+    mixing,
+    passages,
+    pii,
+    quality,
+    simhash,
+    tokens,
+    warc,
+)
 from shopstream.llm.worktables import WorkTables
 from shopstream.session import new_run_dir
 
@@ -84,3 +97,22 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str, limit: int = 1024) -> DataFrame:
     """Count the tokens of every document and flag those over the context ``limit``."""
     return tokens.count_tokens(_table(spark, folder, "documents")).withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document into token ids, decode them again, and digest both."""
+    encoded = bpe.encode(_table(spark, folder, "documents")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
+    return bpe.decode(encoded).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Put every embedding into one of 40 clusters, with the tightness of each cluster and of all."""
+    vectors, centers = centroids.cluster(_table(spark, folder, "embeddings"), count=40, rounds=5, size=64, seed=2)
+    inertia = vectors.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    digests = centers.select("cluster", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+                             .alias("centroid_sha256"))
+    clusters = inertia.join(digests, "cluster").crossJoin(inertia.agg(F.sum("cluster_inertia").alias("inertia")))
+    return vectors.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
