@@ -1,11 +1,10 @@
-"""Streaming jobs over the event topic: decoding, watermarked features,
-per-batch logs and scoring."""
+"""Streaming jobs over the event topic: decoding, per-batch logs and scoring."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,46 +25,6 @@ def start_decode(records: DataFrame, out_path: str, checkpoint: str,
     return with_trigger(writer, trigger).start()
 
 
-def start_session_features_watermark(records: DataFrame, out_path: str, checkpoint: str,
-                                     watermark: str = "10 minutes", window: str = WINDOW,
-                                     max_future: str = "1 hour",
-                                     trigger: dict | None = None) -> StreamingQuery:
-    """Whole-window session features, each window emitted once after the
-    event-time watermark passes its end (append mode).
-
-    Events whose event time lies more than ``max_future`` after their broker
-    time are left out: a mis-scaled timestamp (milliseconds read as seconds)
-    would otherwise push the watermark centuries ahead and drop every later
-    event as late. :func:`start_events_ahead` keeps them.
-    """
-    events = decode_events(records).where(~_far_ahead(max_future))
-    secs = F.unix_seconds(F.col("event_time"))
-    feats = (events.withWatermark("event_time", watermark)
-             .groupBy(F.window("event_time", window).alias("w"), "session_id")
-             .agg(F.count_if(F.col("action") == "click").alias("clicks_in_session"),
-                  (F.max(secs) - F.min(secs)).alias("time_on_page"),
-                  (F.count_if(F.col("action") == "purchase") > 0).cast("int").alias("label"),
-                  F.count(F.lit(1)).alias("n_events"))
-             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                     "session_id", "clicks_in_session", "time_on_page", "label", "n_events"))
-    writer = (feats.writeStream.format("parquet").option("path", out_path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return with_trigger(writer, trigger).start()
-
-
-def _far_ahead(max_future: str) -> Column:
-    """Whether an event claims to be later than its arrival allows."""
-    return F.coalesce(F.col("event_time") > F.col("broker_time") + F.expr(f"INTERVAL {max_future}"), F.lit(False))
-
-
-def start_events_ahead(records: DataFrame, out_path: str, checkpoint: str, max_future: str = "1 hour",
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Write the events that the watermarked features leave out, each once."""
-    writer = (decode_events(records).where(_far_ahead(max_future)).writeStream.format("parquet")
-              .option("path", out_path).option("checkpointLocation", checkpoint).outputMode("append"))
-    return with_trigger(writer, trigger).start()
-
-
 BATCH_LOG_SCHEMA = "batch_id bigint, n_events bigint, n_purchase bigint, n_other bigint, status string"
 
 

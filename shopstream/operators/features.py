@@ -8,6 +8,7 @@ partial row per task and window, not one task holding all its events.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,6 +66,34 @@ def session_features(events: DataFrame, window: str | int = WINDOW,
                     "session_id", "clicks_in_session", "time_on_page", "label"))
 
 
+def window_pieces(events: DataFrame, window: str | int = WINDOW) -> DataFrame:
+    """What some of the events say about their (window, session_id): mergeable
+    parts of ``session_features``, and ``newest``, the latest event time that
+    is not ahead of its arrival."""
+    secs, length = F.unix_seconds(F.col("event_time")), window_micros(window)
+    grouped = events.groupBy(_window_start(window).alias("window_start"), "session_id")
+    return _timed_groups(grouped, [
+        F.count_if(F.col("action") == "click").alias("clicks_in_session"),
+        F.min(secs).alias("first_second"), F.max(secs).alias("last_second"),
+        (F.count_if(F.col("action") == "purchase") > 0).cast("int").alias("label"),
+        F.max(F.least("event_time", "broker_time")).alias("newest")], window) \
+        .select("window_start", later(F.col("window_start"), length).alias("window_end"), "session_id",
+                "clicks_in_session", "first_second", "last_second", "label", "newest")
+
+
+def merged_pieces(pieces: Sequence[DataFrame]) -> DataFrame:
+    """One piece for each (window, session_id) from tables of pieces."""
+    return reduce(DataFrame.unionByName, pieces).groupBy("window_start", "window_end", "session_id").agg(
+        F.sum("clicks_in_session").alias("clicks_in_session"), F.min("first_second").alias("first_second"),
+        F.max("last_second").alias("last_second"), F.max("label").alias("label"), F.max("newest").alias("newest"))
+
+
+def features_of_pieces(pieces: DataFrame) -> DataFrame:
+    """The ``session_features`` of merged pieces."""
+    return pieces.select("window_start", "window_end", "session_id", "clicks_in_session",
+                         (F.col("last_second") - F.col("first_second")).alias("time_on_page"), "label")
+
+
 def gated_session_features(events: DataFrame, window: str | int = WINDOW, keys: Sequence[str] = ()) -> DataFrame:
     """``session_features`` with what the gate needs, from one pass over the events.
 

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.timeutil import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros
-from shopstream.live import ingest, model_state, serving, topic, training
+from shopstream.live import ingest, model_state, serving, topic, training, windows
 from shopstream.live.common import read_batches
-from shopstream.operators.features import session_features
 from shopstream.operators.learning import Model
 from shopstream.operators.models import decode_snapshots, latest_state
 from shopstream.operators.scoring import model_from_state_row
@@ -71,14 +70,14 @@ def prediction_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closed_session_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Session features of every window that the watermark has closed, and of
-    the events stamped too far ahead for it."""
+    """Session features of every window, each returned once after event time has passed its end."""
     run = new_run_dir(spark, "live-features")
-    for start, name in ((topic.start_session_features_watermark, "features"), (topic.start_events_ahead, "ahead")):
-        start(_log(spark, folder, "topic_messages"), f"{run}/{name}", f"{run}/checkpoint-{name}",
-              trigger=ALL_THERE_IS).awaitTermination()
-    ahead = session_features(spark.read.parquet(f"{run}/ahead"))
-    return spark.read.parquet(f"{run}/features").select(*ahead.columns).union(ahead)
+    query = windows.start_window_features(_log(spark, folder, "topic_messages"), f"{run}/features",
+                                          f"{run}/checkpoint", trigger=ALL_THERE_IS)
+    query.awaitTermination()
+    if query.lastProgress is not None:  # the topic has ended, so windows still open are whole
+        windows.finish_window_features(spark, f"{run}/features", query.lastProgress["batchId"])
+    return windows.read_window_features(spark, f"{run}/features")
 
 
 def scored_sessions(spark: SparkSession, folder: str) -> DataFrame:
