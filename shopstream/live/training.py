@@ -12,6 +12,7 @@ needs a new stream id, since its micro-batch ids restart at 0.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def start_training(records: DataFrame, table: ModelTable, stream_id: str, checkp
 
 STAGED_COLUMNS = ["batch_id", "event_time", "session_id", "action", "partition", "broker_time"]
 STAGED_SCHEMA = ("event_time timestamp, session_id string, action string, partition int, "
-                 "broker_time timestamp, late boolean, batch_id bigint, epoch bigint")
+                 "broker_time timestamp, batch_id bigint, epoch bigint")
 
 
 def start_hourly_training(records: DataFrame, table: ModelTable, stream_id: str, checkpoint: str,
@@ -64,8 +65,8 @@ def start_hourly_training(records: DataFrame, table: ModelTable, stream_id: str,
     """Train on fixed-length batches of broker time (hours by default)
     while the topic streams in, however the micro-batches fall.
 
-    Each micro-batch stages its decoded events under its own folder,
-    partitioned by training batch, and records the newest broker time seen
+    Each micro-batch stages its decoded events in folders of their training
+    batches, so training reads the folders of its batches only, and records the newest broker time seen
     per topic partition. ``partitions`` lists all partitions of the topic.
     Broker times rise with offsets inside a partition, so a batch is complete
     once every listed partition has passed its end; complete batches are
@@ -91,8 +92,10 @@ def start_hourly_training(records: DataFrame, table: ModelTable, stream_id: str,
         before = closed_before(spark, micro_id - 1)
         decoded = with_batch_id(decode_events(batch), "broker_time", origin_micros, length_micros)
         late = F.lit(False) if before is None else F.col("batch_id") < before
-        decoded.select(*STAGED_COLUMNS, late.alias("late")).write.mode("overwrite") \
-            .partitionBy("late", "batch_id").parquet(f"{work_root}/staged/epoch={micro_id}")
+        # a replayed micro-batch replaces its own folders and no others
+        decoded.select(*STAGED_COLUMNS, F.lit(micro_id).alias("epoch"), F.when(late, "late").otherwise("staged").alias("part")) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("part", "batch_id", "epoch").parquet(f"{work_root}/events")
         newest = decoded.select("partition", F.col("broker_time").alias("newest"))
         if micro_id > 0:
             newest = newest.unionByName(read_batches(spark, f"{work_root}/progress/epoch={micro_id - 1}",
@@ -100,29 +103,34 @@ def start_hourly_training(records: DataFrame, table: ModelTable, stream_id: str,
         newest.groupBy("partition").agg(F.max("newest").alias("newest")).coalesce(1) \
             .write.mode("overwrite").parquet(f"{work_root}/progress/epoch={micro_id}")
         closed = closed_before(spark, micro_id)
-        if closed is not None:
-            _train_closed(spark, table, stream_id, work_root, closed, start, settings, micro_id)
+        if closed is not None and closed != before:
+            _train_closed(spark, table, stream_id, work_root, None if before is None else range(before, closed),
+                          closed, start, settings, micro_id)
 
     return start_foreach(records, step, checkpoint, trigger)
 
 
 def late_events(spark: SparkSession, work_root: str) -> DataFrame:
     """Events that arrived for a training batch after it had closed."""
-    return read_batches(spark, f"{work_root}/staged", STAGED_SCHEMA).where("late").drop("late", "epoch")
-
-
-def _train_closed(spark, table: ModelTable, stream_id: str, work_root: str, before: int | None,
-                  start: Model | None, settings: TrainerSettings | None, tag) -> None:
-    staged = read_batches(spark, f"{work_root}/staged", STAGED_SCHEMA).where("not late").drop("late")
-    newest = table.newest_batch(stream_id)
-    events = staged if before is None else staged.where(F.col("batch_id") < before)
-    if newest is not None:
-        events = events.where(F.col("batch_id") > newest)
-    train_batches(events, table, start=start, stream_id=stream_id, settings=settings,
+    return read_batches(spark, f"{work_root}/events/part=late", STAGED_SCHEMA).drop("epoch")
+
+
+def _train_closed(spark: SparkSession, table: ModelTable, stream_id: str, work_root: str, batches: range | None,
+                  before: int | None, start: Model | None, settings: TrainerSettings | None, tag) -> None:
+    """Train ``batches`` from their own folders, or all that are staged ``before`` a batch (None: all)."""
+    staged = f"{work_root}/events/part=staged"
+    if batches is None:
+        events = read_batches(spark, staged, STAGED_SCHEMA)
+        events = events if before is None else events.where(F.col("batch_id") < before)
+    else:
+        events = reduce(DataFrame.unionByName, [
+            read_batches(spark, f"{staged}/batch_id={b}", STAGED_SCHEMA).withColumn("batch_id", F.lit(b).cast("bigint"))
+            for b in batches])
+    train_batches(events.drop("epoch"), table, start=start, stream_id=stream_id, settings=settings,
                   work_dir=f"{work_root}/train-{tag}")
 
 
 def finish_hourly_training(spark, table: ModelTable, stream_id: str, work_root: str,
                            start: Model | None = None, settings: TrainerSettings | None = None) -> None:
     """Train every staged batch not yet published: the end of a replay."""
-    _train_closed(spark, table, stream_id, work_root, None, start, settings, "final")
+    _train_closed(spark, table, stream_id, work_root, None, None, start, settings, "final")

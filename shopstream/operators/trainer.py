@@ -17,14 +17,13 @@ job:
   chunk's versions to the model table as a single file.
 
 The model table is the trainer's memory: on start it resumes from the
-latest version and skips batches whose (stream_id, batch_id) is recorded,
-so a stopped run, restarted any number of times, publishes every batch
-exactly once.
+latest version and skips the batches up to the last one that the table
+records for its stream id, so a stopped run, restarted any number of times,
+publishes every batch exactly once.
 """
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -35,99 +34,9 @@ from pyspark.sql import functions as F
 from shopstream.operators.features import FEATURE_NAMES, WINDOW, gated_batches, gated_session_features
 from shopstream.operators.learning import (L2_PENALTY, LEARNING_RATE, Model, NoFiniteFit, fit_initial,
                                            scaled_features, sgd_fold_expr)
+from shopstream.operators.modeltable import ModelTable
 from shopstream.operators.sample import SAMPLE_CAP, feature_sample_key, sample_per_group
 from shopstream.operators.separation import finite_fit_groups
-from shopstream.sources.tables import read_if_present
-
-MODEL_TABLE_SCHEMA = (
-    "model_id string, version bigint, stream_id string, batch_id bigint, is_reset boolean, "
-    "feature_names array<string>, feature_divisors array<double>, weights array<double>, "
-    "intercept double, update_count bigint, "
-    "last_batch_size bigint, last_accuracy double, accuracy_rows bigint, written_at timestamp")
-
-
-class ModelTable:
-    """An append-only Parquet table of model versions, one file per version."""
-
-    def __init__(self, spark: SparkSession, path: str, model_id: str = "purchase-model"):
-        self.spark, self.path, self.model_id = spark, path.rstrip("/"), model_id
-
-    def read(self) -> DataFrame:
-        return read_if_present(self.spark, self.path, MODEL_TABLE_SCHEMA).where(F.col("model_id") == self.model_id)
-
-    def latest(self):
-        """The newest row (a reset row included), or None."""
-        return self.read().orderBy(F.col("version").desc()).limit(1).first()
-
-    def current_model(self) -> tuple[Model | None, int]:
-        """The model to continue from (None after a reset) and the last version."""
-        row = self.latest()
-        if row is None:
-            return None, 0
-        if row["is_reset"]:
-            return None, row["version"]
-        return Model(weights=tuple(row["weights"]), intercept=row["intercept"],
-                     update_count=row["update_count"], last_batch_size=row["last_batch_size"],
-                     last_accuracy=row["last_accuracy"],
-                     feature_names=tuple(row["feature_names"]),
-                     feature_divisors=(None if row["feature_divisors"] is None
-                                       else tuple(row["feature_divisors"]))), row["version"]
-
-    def _published(self, stream_id: str) -> DataFrame:
-        return self.read().where((F.col("stream_id") == stream_id) & ~F.col("is_reset"))
-
-    def recorded_batches(self, stream_id: str, among: Sequence[int]) -> set[int]:
-        """Which of the batches ``among`` the stream has published."""
-        rows = self._published(stream_id).where(F.col("batch_id").isin(list(among))).select("batch_id").distinct()
-        return {r["batch_id"] for r in rows.collect()}
-
-    def newest_batch(self, stream_id: str) -> int | None:
-        """The last batch that the stream has published."""
-        return self._published(stream_id).agg(F.max("batch_id")).first()[0]
-
-    def append_many(self, versions: list[tuple[int, Model | None, str | None, int | None, int | None]]) -> None:
-        """Write versions ``(version, model, stream_id, batch_id, accuracy_rows)``
-        as a single file, so a reader sees all of them or none. A model with
-        a number that is not finite is an error: it could never recover."""
-        rows = []
-        for version, model, stream_id, batch_id, accuracy_rows in versions:
-            is_reset = model is None
-            if not is_reset and not all(map(math.isfinite, (*model.weights, model.intercept))):
-                raise ArithmeticError(f"the model of batch {batch_id} is not finite")
-            rows.append((self.model_id, version, stream_id, batch_id, is_reset,
-                         None if is_reset else list(model.feature_names),
-                         None if is_reset or model.feature_divisors is None else list(model.feature_divisors),
-                         None if is_reset else [float(w) for w in model.weights],
-                         None if is_reset else float(model.intercept),
-                         None if is_reset else int(model.update_count),
-                         None if is_reset else model.last_batch_size,
-                         None if is_reset else model.last_accuracy, accuracy_rows))
-        schema = MODEL_TABLE_SCHEMA.rsplit(",", 1)[0]
-        (self.spark.createDataFrame(rows, schema).withColumn("written_at", F.current_timestamp())
-         .coalesce(1).write.mode("append").parquet(self.path))
-
-    def as_snapshot_log(self) -> DataFrame:
-        """The versions as the serving side's state-store log
-        (``write_id, written_at, model_key, op, blob``): a set with the
-        snapshot JSON per version, a delete per reset. Serving jobs read it
-        like any other write log."""
-        from shopstream.operators.models import encode_snapshot
-
-        versions = self.read().select(
-            F.col("version").alias("write_id"), "written_at", F.col("model_id").alias("model_key"),
-            F.when(F.col("is_reset"), F.lit("delete")).otherwise(F.lit("set")).alias("op"),
-            # the serving side scores raw feature values: undo the divisors
-            F.when(F.col("feature_divisors").isNull(), F.col("weights"))
-            .otherwise(F.zip_with("weights", "feature_divisors", lambda w, d: w / d)).alias("weights"),
-            "intercept", "update_count", "last_batch_size", "last_accuracy", "stream_id", "batch_id")
-        return versions.select("write_id", "written_at", "model_key", "op",
-                               F.when(F.col("op") == "set", encode_snapshot(versions)).alias("blob"))
-
-    def reset(self) -> None:
-        """Record a reset: readers and the trainer see no model until a new fit."""
-        _, version = self.current_model()
-        self.append_many([(version + 1, None, None, None, None)])
-
 
 @dataclass
 class TrainerSettings:
@@ -254,8 +163,8 @@ def train_batches(events: DataFrame, table: ModelTable, start: Model | None = No
 
     groups = _stored_groups(events, settings, work_dir)
     n_events = {r["batch_id"]: r["n_events"] for r in gated_batches(groups).collect()}  # one row per batch
-    done = table.recorded_batches(stream_id, n_events.keys())
-    todo = sorted(n_events.keys() - done)
+    newest = table.newest_batch(stream_id)
+    todo = sorted(b for b in n_events if newest is None or b > newest)
     if not todo:
         return []
     resumed, version = table.current_model()

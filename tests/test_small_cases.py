@@ -241,7 +241,7 @@ def test_partitions_that_arrive_one_after_the_other(spark, tmp_path):
     source = read_stream(spark, str(tmp_path / "in"), "topic_messages", max_files_per_trigger=1)
     start_hourly_training(source, streamed, "s", str(tmp_path / "ckpt"), str(tmp_path / "work"), origin, [0, 1],
                           start=zero, trigger={"availableNow": True}).awaitTermination()
-    assert len(streamed.recorded_batches("s", range(10))) == 3  # the last hour is still open
+    assert streamed.read().count() == 3 and streamed.newest_batch("s") == 2  # the last hour is still open
     finish_hourly_training(spark, streamed, "s", str(tmp_path / "work"), start=zero)
     replayed = ModelTable(spark, str(tmp_path / "replayed"))
     events = with_batch_id(decode_events(spark.read.parquet(str(tmp_path / "in"))), "broker_time", origin,
