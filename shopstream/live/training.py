@@ -61,7 +61,7 @@ def start_hourly_training(records: DataFrame, table: ModelTable, stream_id: str,
                           work_root: str, origin_micros: int, partitions: Sequence[int],
                           length_micros: int = MICROS_PER_HOUR,
                           start: Model | None = None, settings: TrainerSettings | None = None,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None, stop_after: int | None = None) -> StreamingQuery:
     """Train on fixed-length batches of broker time (hours by default)
     while the topic streams in, however the micro-batches fall.
 
@@ -77,7 +77,8 @@ def start_hourly_training(records: DataFrame, table: ModelTable, stream_id: str,
     arrive for a closed batch (from a partition that was not listed) are kept
     apart; :func:`late_events` returns them.
 
-    The stream position lives in ``checkpoint``; a replayed micro-batch rewrites
+    ``stop_after`` leaves the rest of a micro-batch's training to the next run
+    after that many chunks of versions. The stream position lives in ``checkpoint``; a replayed micro-batch rewrites
     the same staged folder and publishes nothing twice.
     """
     def closed_before(spark: SparkSession, micro_id: int) -> int | None:
@@ -104,8 +105,10 @@ def start_hourly_training(records: DataFrame, table: ModelTable, stream_id: str,
             .write.mode("overwrite").parquet(f"{work_root}/progress/epoch={micro_id}")
         closed = closed_before(spark, micro_id)
         if closed is not None and closed != before:
-            _train_closed(spark, table, stream_id, work_root, None if before is None else range(before, closed),
-                          closed, start, settings, micro_id)
+            newest = table.newest_batch(stream_id)  # an earlier run may have stopped before the last closed batch
+            first = before if before is None or newest is None else min(before, newest + 1)
+            _train_closed(spark, table, stream_id, work_root, None if first is None else range(first, closed),
+                          closed, start, settings, micro_id, stop_after)
 
     return start_foreach(records, step, checkpoint, trigger)
 
@@ -116,7 +119,8 @@ def late_events(spark: SparkSession, work_root: str) -> DataFrame:
 
 
 def _train_closed(spark: SparkSession, table: ModelTable, stream_id: str, work_root: str, batches: range | None,
-                  before: int | None, start: Model | None, settings: TrainerSettings | None, tag) -> None:
+                  before: int | None, start: Model | None, settings: TrainerSettings | None, tag,
+                  stop_after: int | None = None) -> None:
     """Train ``batches`` from their own folders, or all that are staged ``before`` a batch (None: all)."""
     staged = f"{work_root}/events/part=staged"
     if batches is None:
@@ -127,7 +131,7 @@ def _train_closed(spark: SparkSession, table: ModelTable, stream_id: str, work_r
             read_batches(spark, f"{staged}/batch_id={b}", STAGED_SCHEMA).withColumn("batch_id", F.lit(b).cast("bigint"))
             for b in batches])
     train_batches(events.drop("epoch"), table, start=start, stream_id=stream_id, settings=settings,
-                  work_dir=f"{work_root}/train-{tag}")
+                  work_dir=f"{work_root}/train-{tag}", stop_after=stop_after)
 
 
 def finish_hourly_training(spark, table: ModelTable, stream_id: str, work_root: str,

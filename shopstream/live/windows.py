@@ -10,8 +10,7 @@ and writes windows that close apart from those that stay open. It reads the open
 windows of the micro-batch before it and nothing older. Windows that begin days after
 the clock are set aside by day until the clock gets there, so a wrong clock at the
 sender does not make later micro-batches heavier; those over a year ahead only come out
-when the stream is finished. A replayed micro-batch writes the
-same folders again.
+when the stream is finished. A replayed micro-batch writes the same folders again.
 """
 
 from __future__ import annotations

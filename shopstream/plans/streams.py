@@ -106,24 +106,27 @@ def micro_batch_log(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("trained_batches", F.sum((F.col("status") == "train").cast("bigint")).over(running))
 
 
-def _train(spark: SparkSession, folder: str, length_micros: int, start: Model | None, runs: int) -> DataFrame:
-    """Train on batches of ``length_micros``, starting the job ``runs`` times from its checkpoint."""
+def _train(spark: SparkSession, folder: str, length_micros: int, start: Model | None,
+           stop_after: int | None = None) -> DataFrame:
+    """Train on batches of ``length_micros``. With ``stop_after``, the first run stops
+    after that many chunks of versions; the next one goes on from the model table."""
     run, stream_id = new_run_dir(spark, "live-train"), f"stream-{uuid.uuid4().hex[:8]}"
     table = ModelTable(spark, f"{run}/models")
     partitions = [row[0] for row in read_table(spark, folder, "topic_messages").select("partition").distinct().collect()]
-    for _ in range(runs):
+    for limit in (None,) if stop_after is None else (stop_after, None):
         training.start_hourly_training(
             _log(spark, folder, "topic_messages"), table, stream_id, f"{run}/checkpoint", f"{run}/work",
-            epoch_micros(BATCH_ORIGIN), partitions, length_micros, start, trigger=ALL_THERE_IS).awaitTermination()
+            epoch_micros(BATCH_ORIGIN), partitions, length_micros, start, trigger=ALL_THERE_IS,
+            stop_after=limit).awaitTermination()
     training.finish_hourly_training(spark, table, stream_id, f"{run}/work", start)
     return history(table, stream_id)
 
 
 def trained_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The versions of a trainer that starts without a model and learns from each day of the topic."""
-    return _train(spark, folder, MICROS_PER_DAY, None, runs=1)
+    return _train(spark, folder, MICROS_PER_DAY, None)
 
 
 def trained_with_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly trainer, stopped and started again; it resumes from its model table and checkpoint."""
-    return _train(spark, folder, MICROS_PER_HOUR, ZERO_MODEL, runs=2).select(*HISTORY_COLUMNS)
+    """The hourly trainer, stopped with most batches still to train, and started again."""
+    return _train(spark, folder, MICROS_PER_HOUR, ZERO_MODEL, stop_after=1).select(*HISTORY_COLUMNS)
