@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopstream.sources.tables import read_if_present
@@ -36,3 +37,21 @@ def start_foreach(stream: DataFrame, fn: Callable[[DataFrame, int], None], check
     if name:
         writer = writer.queryName(name)
     return with_trigger(writer, trigger).start()
+
+
+def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether a micro-batch has written all of its tables."""
+    return not read_if_present(spark, batch_dir(f"{root}/committed", batch_id), "committed bigint").isEmpty()
+
+
+def commit_batch(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Make all tables of a micro-batch visible at once to :func:`read_committed`."""
+    spark.createDataFrame([(batch_id,)], "committed bigint").coalesce(1).write.mode("overwrite") \
+        .parquet(batch_dir(f"{root}/committed", batch_id))
+
+
+def read_committed(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    """One table of ``root``, of the committed micro-batches only."""
+    rows = read_if_present(spark, f"{root}/{table}", f"{schema}, batch bigint")
+    done = read_if_present(spark, f"{root}/committed", "committed bigint").select(F.col("committed").alias("batch"))
+    return rows.join(F.broadcast(done), "batch", "left_semi").drop("batch")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators.validate import validate_requests
 from shopstream.sources.sinks import published_rows, quarantine_rows
-from shopstream.live.common import batch_dir, read_batches, start_foreach
+from shopstream.live.common import batch_dir, commit_batch, is_committed, read_committed, start_foreach
 
 PUBLISHED_SCHEMA = ("request_id bigint, value string, user_id bigint, url string, action string, "
                     "session_id string, timestamp bigint, amount double")
@@ -18,17 +18,21 @@ def start_ingest(requests: DataFrame, out_root: str, checkpoint: str, require_am
                  trigger: dict | None = None) -> StreamingQuery:
     """Validate each micro-batch of requests once, then write accepted
     events to ``<out>/published`` and rejected requests to
-    ``<out>/quarantine``. Both land in the micro-batch's own folder, written
-    in overwrite mode: a micro-batch replayed after a restart (same offsets,
-    same rows) replaces its earlier output, so every request appears once."""
+    ``<out>/quarantine``. Both land in the micro-batch's own folder and become
+    visible together, by a commit that follows them. A micro-batch replayed
+    after a restart (same offsets, same rows) replaces what it had not
+    committed and leaves the rest, so every request appears once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if is_committed(batch.sparkSession, out_root, batch_id):
+            return
         verdicts = validate_requests(batch, require_amount).persist()
         try:
             quarantine_rows(verdicts).write.mode("overwrite").parquet(
                 batch_dir(f"{out_root}/quarantine", batch_id))
             published_rows(verdicts).write.mode("overwrite").parquet(
                 batch_dir(f"{out_root}/published", batch_id))
+            commit_batch(batch.sparkSession, out_root, batch_id)
         finally:
             verdicts.unpersist()
 
@@ -36,8 +40,8 @@ def start_ingest(requests: DataFrame, out_root: str, checkpoint: str, require_am
 
 
 def read_published(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_batches(spark, f"{out_root}/published", PUBLISHED_SCHEMA)
+    return read_committed(spark, out_root, "published", PUBLISHED_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_batches(spark, f"{out_root}/quarantine", QUARANTINE_SCHEMA)
+    return read_committed(spark, out_root, "quarantine", QUARANTINE_SCHEMA)

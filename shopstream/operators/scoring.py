@@ -9,7 +9,7 @@ from shopstream.functions.math import margin, margin_from_array, sigmoid
 from shopstream.functions.querystring import last_param, parse_signed_long, query_pairs
 from shopstream.operators.asof import asof_join
 from shopstream.operators.learning import Model
-from shopstream.operators.models import model_ready, state_events
+from shopstream.operators.models import model_ready
 
 
 def input_valid(clicks: Column, time_on_page: Column) -> Column:
@@ -71,9 +71,14 @@ def request_order() -> Column:
 
 def answer_checked_requests(checked: DataFrame, events: DataFrame, summaries: DataFrame | None = None,
                             bucket_micros: int | None = None, events_bucketed: bool = False) -> DataFrame:
-    """Answer parsed requests from state events (``state_events``), or from
-    the bucketed events of the touched hours plus ``summaries`` of the whole
-    history (see :func:`shopstream.operators.asof.asof_join`)."""
+    """Answer parsed requests with their key's model state as of the request time
+    (writes at the same instant count; later writes never do).
+
+    Invalid requests are refused (null ``model_ready`` and probability); valid
+    ones without a ready model get ``false`` and 0.0. The states come from
+    ``state_events``, or from the bucketed events of the touched hours plus
+    ``summaries`` of the whole history (see :func:`shopstream.operators.asof.asof_join`).
+    Both sides are read more than once, so pass stored tables."""
     kwargs = {} if bucket_micros is None else {"bucket_micros": bucket_micros}
     joined = asof_join(checked, events, ["model_key"], "requested_at", "written_at",
                        request_order(), write_order(), F.col("state"), "state",
@@ -89,15 +94,3 @@ def answer_checked_requests(checked: DataFrame, events: DataFrame, summaries: Da
         F.when(valid, F.when(ready, sigmoid(z)).otherwise(F.lit(0.0))).alias("purchase_probability"),
         F.when(state["exists"].isNotNull(), state["as_of_write_id"]).alias("as_of_write_id"),
         "requested_at")
-
-
-def score_requests_asof(requests: DataFrame, decoded_writes: DataFrame,
-                        bucket_micros: int | None = None) -> DataFrame:
-    """Answer every request with its key's model state as of its request
-    time (writes at the same instant count; later writes never do).
-
-    Invalid requests are refused (null ``model_ready`` and probability);
-    valid ones without a ready model get ``false`` and 0.0.
-    """
-    return answer_checked_requests(check_prediction_inputs(requests), state_events(decoded_writes),
-                                   bucket_micros=bucket_micros)

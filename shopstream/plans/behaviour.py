@@ -9,7 +9,7 @@ from shopstream.operators.features import FEATURE_NAMES
 from shopstream.operators.outcomes import score_outcomes
 from shopstream.operators.shift import feature_shift, value_counts
 from shopstream.operators.visits import user_visits
-from shopstream.plans.models import decoded_snapshots
+from shopstream.plans.models import stored_snapshots
 from shopstream.plans.serving import busiest_key_state
 from shopstream.plans.topic import decode_topic_events, topic_session_features, topic_session_features_by_batch
 from shopstream.session import new_run_dir
@@ -31,7 +31,7 @@ def visits(spark: SparkSession, folder: str) -> DataFrame:
 def served_score_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The score of each session window without a purchase, and the purchase that followed within 30 minutes."""
     key, _ = busiest_key_state(spark, folder)
-    return score_outcomes(decode_topic_events(spark, folder), decoded_snapshots(spark, folder), key)
+    return score_outcomes(decode_topic_events(spark, folder), stored_snapshots(spark, folder), key)
 
 
 def buyer_training_set(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import models as M
+from shopstream.session import checkpoint_root
 from shopstream.sources.tables import read_table
 
 
@@ -13,6 +14,12 @@ def decoded_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return M.decode_snapshots(read_table(spark, folder, "model_snapshots"))
 
 
+def stored_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The decoded writes, kept for jobs that read them more than once."""
+    checkpoint_root(spark)
+    return decoded_snapshots(spark, folder).checkpoint()
+
+
 def encoded_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed versions re-encoded as snapshot JSON."""
     return M.encode_snapshots(decoded_snapshots(spark, folder))
@@ -30,7 +37,7 @@ def model_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Weight and intercept change of each version from its predecessor."""
-    return M.weight_deltas(decoded_snapshots(spark, folder))
+    return M.weight_deltas(stored_snapshots(spark, folder))
 
 
 def probe_history(spark: SparkSession, folder: str) -> DataFrame:

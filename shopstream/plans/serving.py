@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.timeutil import utc_date
-from shopstream.operators.models import latest_state
+from shopstream.operators.models import latest_state, state_events
 from shopstream.operators.outages import outages, serving_changes, serving_states
-from shopstream.operators.scoring import (check_prediction_inputs, model_from_state_row,
-                                          score_requests_asof, score_with_model)
-from shopstream.plans.models import decoded_snapshots
+from shopstream.operators.scoring import (answer_checked_requests, check_prediction_inputs,
+                                          model_from_state_row, score_with_model)
+from shopstream.plans.models import decoded_snapshots, stored_snapshots
 from shopstream.plans.topic import topic_session_features
 from shopstream.session import checkpoint_root
 from shopstream.sources.tables import read_table
@@ -28,8 +28,9 @@ def prediction_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 def answered_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every request answered with its key's model as of its request time."""
-    return score_requests_asof(read_table(spark, folder, "prediction_requests"),
-                               decoded_snapshots(spark, folder))
+    writes = stored_snapshots(spark, folder)
+    requests = check_prediction_inputs(read_table(spark, folder, "prediction_requests")).checkpoint()
+    return answer_checked_requests(requests, state_events(writes))
 
 
 def prediction_answers(spark: SparkSession, folder: str) -> DataFrame:
