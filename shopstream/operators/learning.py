@@ -106,12 +106,13 @@ class NoFiniteFit(ArithmeticError):
 
 def newton_fit(features: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES,
                label: str = "label", max_iter: int = 50, tol: float = 1e-8,
-               divisors: Sequence[float] | None = None, penalty: float = 0.0) -> np.ndarray:
+               divisors: Sequence[float] | None = None, penalty: float = 0.0,
+               count: str | None = None) -> np.ndarray:
     """Maximum-likelihood logistic regression by Newton's method.
 
     Minimizes the mean log loss plus ``penalty / 2`` times the sum of squared
     weights (not the intercept). Returns the weights in feature order with the
-    intercept last.
+    intercept last. ``count`` names a column that says how many rows each row stands for.
 
     Equal rows are counted once and kept for all iterations. Each iteration is
     one aggregate over them with the log-likelihood, its gradient and Hessian;
@@ -123,7 +124,7 @@ def newton_fit(features: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES
     k = len(feature_names) + 1
     xs = scaled_features(feature_names, divisors) + [F.lit(1.0)]
     data = features.groupBy(*[x.alias(f"x{i}") for i, x in enumerate(xs)], F.col(label).cast("double").alias("y")) \
-        .agg(F.count(F.lit(1)).alias("n")).persist()
+        .agg((F.sum(count) if count else F.count(F.lit(1))).alias("n")).persist()
     xcols, y, n = [F.col(f"x{i}") for i in range(k)], F.col("y"), F.col("n")
     shrink = np.array([penalty] * (k - 1) + [0.0])
 

@@ -17,7 +17,7 @@ def first_copies(records: DataFrame) -> DataFrame:
     return records.groupBy(F.sha2("value", 256)).agg(first).select("first.*")
 
 
-def _numbered(rows: DataFrame, by: list[str], order: list[str], start: Column, end: str, pause_micros: int) -> DataFrame:
+def numbered_parts(rows: DataFrame, by: list[str], order: list[str], start: Column, end: str, pause_micros: int) -> DataFrame:
     """Add ``part``, which rises wherever a row of the group begins more than the pause after the row before."""
     group = Window.partitionBy(*by).orderBy(*order)
     gap = F.unix_micros(start) - F.unix_micros(F.lag(end).over(group))
@@ -38,7 +38,7 @@ def user_visits(records: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataF
     order = ["event_time", "partition", "offset"]
     events = decode_events(first_copies(records)).withColumn("hour", bucket_index(F.col("event_time"), MICROS_PER_HOUR))
     bought = F.col("action") == "purchase"
-    pieces = _numbered(events, ["user_id", "hour"], order, F.col("event_time"), "event_time", pause) \
+    pieces = numbered_parts(events, ["user_id", "hour"], order, F.col("event_time"), "event_time", pause) \
         .groupBy("user_id", "hour", "part").agg(
             F.min("event_time").alias("visit_start"), F.max("event_time").alias("visit_end"),
             F.min(F.struct(*order, "url")).alias("first"), F.count(F.lit(1)).alias("n_events"),
@@ -47,7 +47,7 @@ def user_visits(records: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataF
             # a filter on the events would repeat the parser; this one follows the aggregate
             (F.count("user_id") * F.count("event_time")).alias("known")) \
         .where("known > 0").drop("hour", "part", "known")
-    return _numbered(pieces, ["user_id"], ["visit_start"], F.col("visit_start"), "visit_end", pause) \
+    return numbered_parts(pieces, ["user_id"], ["visit_start"], F.col("visit_start"), "visit_end", pause) \
         .groupBy("user_id", "part").agg(
             F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"),
             F.sum("n_events").alias("n_events"), F.min("first").alias("first"),
