@@ -74,13 +74,13 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Find personal data by patterns and by a model that learns from them."""
+    """Find personal data by patterns, and more of it and secrets by a model."""
     docs = _table(spark, folder, "documents")
     found = pii.find_personal_data(docs, pii.train(pii.sample_texts(docs)))
     listed = lambda name: F.array_join(F.transform(name, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
-    return found.select("doc_id", *[number(kind).alias(f"n_{kind}") for kind in pii.KINDS], F.sha2(listed("base"), 256).alias("base_sha256"),
-                        listed("spans").alias("spans"))
+    number = lambda name, kind: F.size(F.filter(name, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[number("base", kind) for kind in pii.PATTERN_KINDS], F.sha2(listed("base"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"), number("spans", "secret"))
 
 
 def whole_conversations(spark: SparkSession, folder: str) -> DataFrame:

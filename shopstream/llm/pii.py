@@ -7,13 +7,18 @@ grouping, marks and surroundings), and dynamic programming over all ways to cut
 a stretch of text chooses boundaries and kinds together. Entities have at most
 MAX_PARTS parts; everything else is cut into single parts.
 
-The model learns from what the patterns find in a bounded sample of documents.
+The model learns from what the patterns find in a bounded sample of documents, and
+from made-up settings and log lines, which show it secrets: passwords, keys and tokens,
+for which there is no pattern. A secret is known by its shape and by the name it is
+given, so a checksum of the same shape is none. Secrets without a digit are not found.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
+import string
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -21,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone")
+PATTERN_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*PATTERN_KINDS, "secret")
 Span = tuple[str, int, int]  # kind, start, end in code points
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -36,9 +42,21 @@ PASSES = 6
 MAX_PARTS = 14
 # Characters of context on either side of digits and at signs that no pattern explains.
 MARGIN = 24
+# Characters within which the word around them is completed first.
+REACH = 200
+WORD = string.ascii_letters + string.digits + "._%+-/"
 
 EVIDENCE = re.compile(r"[0-9@]+")
-PARTS = re.compile(r"[^\W\d_]+|[0-9]+|\s+|.", re.DOTALL)
+# A long mix of letters and digits is one part.
+MIXED = "(?=[0-9]*[A-Za-z])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{16,}"
+PARTS = re.compile(rf"{MIXED}|[^\W\d_]+|[0-9]+|\s+|.", re.DOTALL)
+KEY = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9_+/-]{16,}={0,2}")
+NAMED = re.compile(r"""([A-Za-z]+)["']?\s*([=:]?)>?\s*["']?$""")
+
+# Names of secrets, and of values that look like secrets but are none.
+SECRET_NAMES = ("token", "secret", "password", "passwd", "api_key", "apikey", "access_key", "private-key", "auth", "credential")
+OPEN_NAMES = ("commit", "sha", "checksum", "digest", "etag", "md5", "build", "revision", "file", "id", "image", "session")
+MADE_UP = 400
 
 
 def luhn(digits: str) -> bool:
@@ -111,6 +129,12 @@ def _shape(body: str) -> tuple[str, ...]:
             f"marks {''.join(sorted({c for c in body if not c.isalnum()}))[:8]}")
 
 
+def _name(text: str, start: int) -> tuple[str, ...]:
+    """Features of a possible secret: the name before it, and the sign between them."""
+    name = NAMED.search(text[max(0, start - MARGIN): start])
+    return ("key", f"name {name[1].lower()}", f"sign {name[2]}") if name else ("key", "no name")
+
+
 class Lattice:
     """All ways to cut a stretch of text into segments.
 
@@ -139,7 +163,8 @@ class Lattice:
                 body = text[self.cuts[i]: end]
                 if EVIDENCE.search(body):
                     before = text[max(0, self.cuts[i] - 1): self.cuts[i]]
-                    found.append((i, (*_shape(body), f"open {before.isalnum()} {before in '+-._%@'} "
+                    named = _name(text, self.cuts[i]) if KEY.fullmatch(body) else ()
+                    found.append((i, (*_shape(body), *named, f"open {before.isalnum()} {before in '+-._%@'} "
                                       f"{after.isalnum()} {after in '-_@'} {goes_on}", "any")))
 
 
@@ -155,10 +180,10 @@ class SegmentModel:
         known = [self.weights[f] for f in features if f in self.weights]
         return [sum(column) for column in zip(*known, strict=True)] if known else [0.0] * len(KINDS)
 
-    def learn(self, lattice: Lattice, spans: list[Span], rate: float = 0.5) -> None:
-        """One step up the log-likelihood of the right cut."""
+    def learn(self, lattice: Lattice, spans: list[Span], kinds: int = len(KINDS), rate: float = 0.5) -> None:
+        """One step up the log-likelihood of the right cut, of which only the first ``kinds`` are known."""
         n, cuts = len(lattice.cuts), lattice.cuts
-        scored = [[(i, features, self.scores(features)) for i, features in row] for row in lattice.ending]
+        scored = [[(i, features, self.scores(features)[:kinds]) for i, features in row] for row in lattice.ending]
         forward, backward = [0.0] * n, [0.0] * n
         for j in range(1, n):
             forward[j] = _log_sum([forward[j - 1], *(forward[i] + s for i, _, row in scored[j] for s in row)])
@@ -215,7 +240,9 @@ def _stretches(text: str, evidence: Iterable[tuple[int, int]], taken: list[Span]
         if k < len(taken) and taken[k][0] < end:
             continue  # a pattern explains it
         high = taken[k][0] if k < len(taken) else len(text)
-        begin, stop = max(low, start - MARGIN), min(high, end + MARGIN)
+        before, after = text[max(low, start - REACH): start], text[end: min(high, end + REACH)]
+        begin = max(low, start - len(before) + len(before.rstrip(WORD)) - MARGIN)
+        stop = min(high, end + len(after) - len(after.lstrip(WORD)) + MARGIN)
         if held and begin <= held[1]:
             held = (held[0], stop)
         else:
@@ -248,13 +275,28 @@ def examples(text: str) -> Iterator[tuple[str, list[Span]]]:
             yield text[start: start + a] + text[start + a + 1: end], [("phone", a, b - 1)]
 
 
+def secret_examples(count: int = MADE_UP, seed: int = 1) -> Iterator[tuple[str, list[Span]]]:
+    """Made-up lines with a random value, in every second one a secret; the same for the same seed."""
+    draw = random.Random(seed)
+    word = lambda: "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9)))
+    for i in range(count):
+        letters = draw.choice(("0123456789abcdef", string.ascii_letters + string.digits))
+        value = "".join(draw.choices(letters, k=draw.choice((20, 24, 32, 40, 64)))) + draw.choice(string.digits)
+        name = draw.choice(OPEN_NAMES if i % 2 else SECRET_NAMES)
+        left, right = draw.choice((('{} = "', '"'), ("{}=", ""), ("{}: ", ""), ('"{}": "', '"'), ("{}='", "'"), ("{} ", "")))
+        before = f"{word()} {word()}{draw.choice((' ', '. ', chr(10)))}" + left.format(draw.choice((name, name.upper())))
+        spans = [] if i % 2 else [("secret", len(before), len(before) + len(value))]
+        yield f"{before}{value}{right}{draw.choice((' ', ', ', chr(10)))}{word()} {word()}", spans
+
+
 def train(texts: Iterable[str], passes: int = PASSES) -> SegmentModel:
-    """Fit a model to what the patterns find in ``texts``."""
+    """Fit a model to what the patterns find in ``texts``, which says nothing of secrets, and to made-up secrets."""
     model = SegmentModel()
-    shown = [(Lattice(stretch), spans) for text in texts for stretch, spans in examples(text)]
+    shown = [(Lattice(stretch), spans, len(PATTERN_KINDS)) for text in texts for stretch, spans in examples(text)]
+    shown += [(Lattice(line), spans, len(KINDS)) for line, spans in secret_examples()]
     for _ in range(passes):
-        for lattice, spans in shown:
-            model.learn(lattice, spans)
+        for lattice, spans, kinds in shown:
+            model.learn(lattice, spans, kinds)
     return model
 
 

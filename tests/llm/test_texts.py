@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -145,11 +146,47 @@ def test_model_finds_held_out_spans(spark):
     model, right, found, wanted = pii.train(texts[::2]), 0, 0, 0
     for text in texts[1::2]:
         for stretch, spans in pii.examples(text):
-            got = model.find(stretch)
+            got = [s for s in model.find(stretch) if s[0] in pii.PATTERN_KINDS]  # no pattern knows secrets
             right, found, wanted = right + len(set(got) & set(spans)), found + len(got), wanted + len(spans)
     assert right >= 0.85 * found and right >= 0.85 * wanted and wanted > 50
 
 
+def test_secrets_of_the_tables(spark):
+    """The tables' texts hold tokens of 40 hexadecimal digits, always in the same form."""
+    folder = data_dir("sf0.1")
+    found = {r.doc_id: r.spans.split(",") for r in jobs.personal_data(spark, folder).select("doc_id", "spans").collect()}
+    wanted, right, all_found = 0, 0, sum(s.startswith("secret") for spans in found.values() for s in spans)
+    for r in spark.read.parquet(f"{folder}/documents.parquet").where("text is not null").collect():
+        for m in re.finditer(r'(?i)token = "([0-9a-f]{40})"', r.text):
+            wanted, right = wanted + 1, right + (f"secret:{m.start(1)}:{m.end(1)}" in found[r.doc_id])
+    assert wanted > 100 and right >= 0.9 * wanted and right >= 0.9 * all_found
+
+
+def test_secrets_are_known_by_name():
+    """Learns from made-up lines and is asked for others."""
+    model = pii.train([])
+    lines = list(pii.secret_examples(200, seed=2))
+    assert sum(model.find(line) == spans for line, spans in lines) >= 0.9 * len(lines)
+
+
+@pytest.mark.parametrize("text", ["+1 (2) 3-4", 'key="a1b2c3d4e5f6a7b8c9"', "a@b.c, 1.2.3.4", "12 34 5@6", "", "no digits"])
+def test_best_cut_beats_every_other(text):
+    """Adds up the scores of every way to cut a short text, under random weights."""
+    lattice = pii.Lattice(text)
+    draw = random.Random(len(text))
+    names = sorted({f for row in lattice.ending for _, features in row for f in features})
+    model = pii.SegmentModel({f: [draw.uniform(-1, 1) for _ in pii.KINDS] for f in names})
+
+    def cuts(j: int) -> list[tuple[float, tuple]]:
+        if j == 0:
+            return [(0.0, ())]
+        own = [(i, pii.KINDS[k], s) for i, features in lattice.ending[j] for k, s in enumerate(model.scores(features))]
+        return cuts(j - 1) + [(score + s, (*spans, (kind, lattice.cuts[i], lattice.cuts[j])))
+                              for i, kind, s in own for score, spans in cuts(i)]
+
+    assert tuple(model.find(text)) == max(cuts(len(lattice.cuts) - 1))[1]
+
+
 def leaks(docs: list, items: list) -> set:
     sets = lambda text: {tuple(w[i: i + 5]) for w in [words(text.lower())] for i in range(len(w) - 4)}
     wanted = [(i, sets(t)) for i, t in items]
