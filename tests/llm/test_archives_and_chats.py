@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,7 +71,27 @@ def test_snapshots_collapse(spark, monkeypatch, size):
     assert chat.render_whole_conversations(log.limit(0)).count() == 0
 
 
-def test_conversations_of_the_tables(spark, odd):
-    log = spark.read.parquet(f"{odd}/conversations.parquet")
-    out = jobs.whole_conversations(spark, odd)
-    assert 0 < out.count() <= log.select("conv_id").distinct().count()
+@pytest.mark.parametrize("name", ["sf001", "odd"])
+def test_conversations_of_the_tables(spark, request, name):
+    """Compares every conversation with every beginning of all others.
+
+    The tables hold whole conversations only, so the test logs the beginnings of some of them again.
+    """
+    log = spark.read.parquet(f"{request.getfixturevalue(name)}/conversations.parquet")
+    log = log.union(log.where("turn <= conv_id % 4").withColumn("conv_id", F.col("conv_id") - 1_000_000)) \
+        .select("conv_id", "turn", "role", "text")
+    turns = defaultdict(set)
+    for r in log.collect():
+        turns[r.conv_id].add((r.turn, r.role, r.text))
+    nulls_first = lambda turn: [(v is not None, v) for v in turn]
+    chats = {c: tuple((role or "", text) for _, role, text in sorted(own, key=nulls_first)) for c, own in turns.items()}
+    begun = {own[:n] for own in chats.values() for n in range(1, len(own))}
+    wanted, seen = {}, set()
+    for c in sorted(chats, key=lambda c: (c is None, c)):
+        if chats[c] not in begun | seen:
+            wanted[c] = "".join(f"<|im_start|>{role}\n{text or ''}<|im_end|>\n" for role, text in chats[c])
+        seen.add(chats[c])
+    found = defaultdict(str)
+    for r in chat.render_whole_conversations(log).orderBy("part").collect():
+        found[r.conv_id] += r.chat
+    assert found == wanted and len(wanted) < len(chats)
