@@ -127,7 +127,7 @@ def _minimum(evaluate: Callable[[np.ndarray], tuple[float, np.ndarray, Callable[
     """Limited-memory BFGS. ``evaluate`` returns the loss, its gradient and a function that
     divides by roughly the Hessian. Ends when a step promises to gain less than ``tol``."""
     loss, gradient, divide = evaluate(weights)
-    recent: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=10)  # steps, and how the gradient changed
+    recent: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=5)  # steps, and how the gradient changed
     for _ in range(max_iter):
         step, shares = -gradient, []
         for moved, change in reversed(recent):
